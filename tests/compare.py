@@ -34,7 +34,11 @@ def norm(v):
         return tuple(norm(x) for x in v)
     if hasattr(v, "asDict"):
         return tuple(norm(x) for x in v)
-    if isinstance(v, (dt.datetime, dt.date)):
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v.isoformat()
+    if isinstance(v, dt.date):
         return v.isoformat()
     return v
 
