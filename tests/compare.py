@@ -28,12 +28,12 @@ def norm(v):
         if math.isnan(v):
             return ("f", "nan")
         return ("f", round(v, 6))
+    if hasattr(v, "asDict"):
+        return norm(v.asDict(recursive=False))
     if isinstance(v, dict):
-        return tuple(sorted((norm(k), norm(x)) for k, x in v.items()))
+        return tuple(sorted(((norm(k), norm(x)) for k, x in v.items()), key=repr))
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(norm(x) for x in v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
