@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shoppulse.functions.time import epoch_ms_to_date, timestamp_to_epoch_ms
 from shoppulse.operators.cdc import qualifying_entries, relay_messages
 from shoppulse.session import path_exists
-from shoppulse.streaming.runner import start, write_with_batch
+from shoppulse.streaming.runner import partition_text, start, write_with_batch
 
 
 @dataclass
@@ -42,7 +42,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: R
             return
         if path_exists(spark, paths.messages):
             sent = (
-                spark.read.parquet(paths.messages)
+                partition_text(spark.read.parquet(paths.messages), "exec_date")
                 .where(F.col("exec_date").isin(days) & (F.col("batch_id") < int(batch_id)))
                 .select("feed_id")
                 .distinct()
