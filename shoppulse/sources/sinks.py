@@ -43,21 +43,36 @@ def read_partitions(spark: SparkSession, path: str, schema, partition_col: str,
     return spark.read.schema(schema).parquet(path).where(F.col(partition_col).isin(list(values)))
 
 
-def overwrite_partitions(spark: SparkSession, df: DataFrame, path: str, partition_col: str) -> None:
-    """Replace the partitions present in df, going through a staging folder.
+def cluster_by_partition(df: DataFrame, partition_col: str, files_per_partition: int = 1) -> DataFrame:
+    """Rows of one table partition in files_per_partition tasks, so a write makes that many files per day."""
+    if files_per_partition <= 1:
+        return df.repartition(partition_col)
+    spread = F.pmod(F.xxhash64(*df.columns), F.lit(int(files_per_partition)))
+    return df.repartition(partition_col, spread)
 
-    The staging copy breaks the read-then-overwrite cycle on the same path.
+
+def overwrite_partitions(
+    spark: SparkSession, df: DataFrame, path: str, partition_col: str, staged: bool = True, files_per_partition: int = 1
+) -> None:
+    """Replace the partitions present in df.
+
+    When df was computed from the same table (staged), it is first written to
+    a staging folder, which breaks the read-then-overwrite cycle on one path.
     """
-    staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
-    df.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-    staged = spark.read.schema(df.schema).parquet(staging)
+    source = cluster_by_partition(df, partition_col, files_per_partition)
+    staging = None
+    if staged:
+        staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
+        source.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+        source = spark.read.schema(df.schema).parquet(staging)
     (
-        staged.write.mode("overwrite")
+        source.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
     )
-    remove_own_dir(spark, staging)
+    if staging:
+        remove_own_dir(spark, staging)
 
 
 def merge_partitioned(
@@ -76,14 +91,18 @@ def merge_partitioned(
     versions of its keys live), are read and rewritten. An empty batch writes
     nothing. Returns the partitions rewritten.
     """
-    parts = sorted(set(touched_partitions(updates, partition_col)) | set(extra_partitions))
-    if not parts:
-        return []
-    existing = read_partitions(spark, path, updates.schema, partition_col, parts)
-    combined = updates if existing is None else existing.unionByName(updates)
-    merged = keep_one_per_key(combined, keys, order_cols, latest=latest)
-    overwrite_partitions(spark, merged, path, partition_col)
-    return parts
+    updates = updates.persist()
+    try:
+        parts = sorted(set(touched_partitions(updates, partition_col)) | set(extra_partitions))
+        if not parts:
+            return []
+        existing = read_partitions(spark, path, updates.schema, partition_col, parts)
+        combined = updates if existing is None else existing.unionByName(updates)
+        merged = keep_one_per_key(combined, keys, order_cols, latest=latest)
+        overwrite_partitions(spark, merged, path, partition_col, staged=existing is not None)
+        return parts
+    finally:
+        updates.unpersist()
 
 
 def replace_keys(
@@ -105,7 +124,7 @@ def replace_keys(
         return []
     existing = read_partitions(spark, path, rows.schema, partition_col, parts)
     kept = rows if existing is None else existing.join(replaced.select(*keys).distinct(), list(keys), "left_anti").unionByName(rows)
-    overwrite_partitions(spark, kept, path, partition_col)
+    overwrite_partitions(spark, kept, path, partition_col, staged=existing is not None)
     return parts
 
 
