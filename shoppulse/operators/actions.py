@@ -56,35 +56,51 @@ def device_sessions(actions: DataFrame, gap_ms: int = 1_800_000, bucket_ms: int
     """Sessions per device, split where the gap to the previous action exceeds gap_ms.
 
     A device can hold a large share of all rows, so no step sorts a whole
-    device in one task. Rows are cut into (mid, time bucket) slices. Each
-    slice's first row finds its predecessor through the previous slice's last
-    time, taken from per-slice summaries. Session starts are then carried
-    forward within a slice and, through the summaries, across slices.
+    device in one task. Rows are cut into (mid, time slice) groups and
+    shuffled once. Each slice's first row finds its predecessor through the
+    previous slice's last time (from a small per-slice summary), session
+    starts are marked and carried within the slice, and every slice reduces
+    to a few partial sessions with their accounts. Partial sessions that open
+    without a start of their own are attached to the last start of an earlier
+    slice; only these small summaries are ordered per device.
     """
     rows = actions.select("mid", "ts", "uid").withColumn("bucket", F.floor(F.col("ts") / F.lit(bucket_ms)))
-    slices = rows.groupBy("mid", "bucket").agg(F.max("ts").alias("last_ts"))
     by_mid = Window.partitionBy("mid").orderBy("bucket")
-    slices = slices.withColumn("prev_last", F.lag("last_ts").over(by_mid))
+    slices = (
+        rows.groupBy("mid", "bucket")
+        .agg(F.max("ts").alias("last_ts"))
+        .select("mid", "bucket", F.lag("last_ts").over(by_mid).alias("prev_last"))
+    )
 
     in_slice = Window.partitionBy("mid", "bucket").orderBy("ts")
-    marked = rows.join(slices.select("mid", "bucket", "prev_last"), ["mid", "bucket"])
+    marked = rows.join(slices, ["mid", "bucket"])
     prev_ts = F.coalesce(F.lag("ts").over(in_slice), F.col("prev_last"))
-    marked = marked.withColumn("starts", prev_ts.isNull() | ((F.col("ts") - prev_ts) > gap_ms))
-
-    in_slice_upto = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    marked = marked.withColumn("start_in_slice", F.max(F.when(F.col("starts"), F.col("ts"))).over(in_slice_upto))
-
-    slice_starts = marked.groupBy("mid", "bucket").agg(F.max(F.when(F.col("starts"), F.col("ts"))).alias("last_start"))
-    carried = slice_starts.withColumn(
-        "start_before",
-        F.max("last_start").over(by_mid.rowsBetween(Window.unboundedPreceding, -1)),
-    ).select("mid", "bucket", "start_before")
-
-    labelled = marked.join(carried, ["mid", "bucket"]).withColumn(
-        "session_start", F.coalesce("start_in_slice", "start_before")
+    starts = prev_ts.isNull() | ((F.col("ts") - prev_ts) > gap_ms)
+    upto = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    marked = marked.withColumn("local_start", F.max(F.when(starts, F.col("ts"))).over(upto))
+
+    parts = marked.groupBy("mid", "bucket", "local_start").agg(
+        F.count("*").alias("n"),
+        F.max("ts").alias("last"),
+        F.collect_set("uid").alias("uids"),
+    )
+    # The part without a start of its own sorts first in its slice (nulls first), so only
+    # earlier slices precede it.
+    earlier = Window.partitionBy("mid").orderBy("bucket", "local_start").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("session_start", F.coalesce(F.col("local_start"), F.max("local_start").over(earlier)))
+
+    # One row per part carries its counts (position 0); the others carry one account each.
+    members = parts.select(
+        "mid", "session_start", "n", "last",
+        F.posexplode(F.concat(F.array(F.lit(None).cast("string")), F.col("uids"))).alias("pos", "uid"),
     )
-    return labelled.groupBy("mid", "session_start").agg(
-        F.max("ts").alias("session_end"),
-        F.count("*").alias("actions"),
+    out = members.groupBy("mid", "session_start").agg(
+        F.max("last").alias("session_end"),
+        F.sum(F.when(F.col("pos") == 0, F.col("n"))).alias("actions"),
         F.count_distinct("uid").alias("accounts"),
     )
+    return out.select(
+        "mid", "session_start", "session_end",
+        F.col("actions").cast("long").alias("actions"),
+        F.col("accounts").cast("long").alias("accounts"),
+    )
