@@ -125,3 +125,10 @@ def test_relay_stream_sends_each_row_once(spark, scratch_dir):
     ).fetchall()
     expected = {(f, i + 1): dict(m) for f, rows in want for i, m in enumerate(rows or [])}
     assert {(f, i): v for f, i, v in got} == expected
+
+
+def test_session_stream_many_batches_and_restart(spark, scratch_dir):
+    from shoppulse.streaming import sessions
+
+    root = run_in_two_phases(spark, scratch_dir, "app_actions", sessions, parts=5)
+    assert_same(spark_rows(sessions.read_sessions(spark, root)), expect("device_sessions"))
