@@ -56,3 +56,26 @@ def remove_own_dir(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+# Session settings for large clusters: adaptive execution re-plans joins and
+# partition counts from measured sizes, splits skewed join partitions, and
+# sizes shuffle partitions to about 256 MB so tasks fit executor memory.
+LARGE_CLUSTER_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.execution.arrow.pyspark.enabled": "true",
+}
+
+
+def configure(builder, overrides: dict | None = None):
+    """Apply LARGE_CLUSTER_CONF (and overrides) to a SparkSession builder."""
+    for k, v in {**LARGE_CLUSTER_CONF, **(overrides or {})}.items():
+        builder = builder.config(k, v)
+    return builder

@@ -132,3 +132,12 @@ def test_session_stream_many_batches_and_restart(spark, scratch_dir):
 
     root = run_in_two_phases(spark, scratch_dir, "app_actions", sessions, parts=5)
     assert_same(spark_rows(sessions.read_sessions(spark, root)), expect("device_sessions"))
+
+
+def test_dau_stream_reports_arrivals_in_progress(spark, scratch_dir):
+    from shoppulse.sources.tables import stream_table
+
+    q = dau.run(spark, stream_table(spark, tables_dir("sf0.001"), "app_starts"), os.path.join(scratch_dir, "o"))
+    metrics = [p["observedMetrics"]["arrived"]["rows"] for p in q.recentProgress if p.get("observedMetrics")]
+    total = pq.read_metadata(os.path.join(tables_dir("sf0.001"), "app_starts.parquet")).num_rows
+    assert sum(metrics) == total
