@@ -9,12 +9,12 @@ from shoppulse.sources.tables import read_table
 
 
 def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return I.parsed_lines(read_table(spark, tables_dir, "log_lines"))
+    return I.parsed_lines(read_table(spark, tables_dir, "log_lines", spread_out=True))
 
 
 def raw_log_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each raw line is one JSON object."""
-    return I.validate(read_table(spark, tables_dir, "log_lines"))
+    return I.validate(read_table(spark, tables_dir, "log_lines", spread_out=True))
 
 
 def stamp_ingest_time(spark: SparkSession, tables_dir: str) -> DataFrame:

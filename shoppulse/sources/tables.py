@@ -17,10 +17,24 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, columns=None) -> DataFrame:
-    """Batch read of a shop table with its declared schema."""
+def read_table(spark: SparkSession, tables_dir: str, name: str, columns=None, spread_out: bool = False) -> DataFrame:
+    """Batch read of a shop table with its declared schema.
+
+    spread_out fans a scan that arrives in fewer splits than the cluster has
+    cores (one large row group, a few files) across all cores before CPU-heavy
+    per-row work; a scan that is already wide is left alone.
+    """
     df = spark.read.schema(schemas.TABLES[name]).parquet(table_path(tables_dir, name))
-    return df.select(*columns) if columns else df
+    df = df.select(*columns) if columns else df
+    return spread(df) if spread_out else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a DataFrame over all cores when it has fewer partitions than cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def stream_table(

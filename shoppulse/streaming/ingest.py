@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoppulse.operators.ingest import parsed_lines, rejects, stamped
 from shoppulse.sources.sinks import write_topic_files
+from shoppulse.sources.tables import spread
 from shoppulse.streaming.runner import partition_text, start, write_with_batch
 
 
@@ -39,7 +40,7 @@ class IngestPaths:
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: IngestPaths) -> None:
-    parsed = parsed_lines(batch).persist()
+    parsed = parsed_lines(spread(batch)).persist()
     try:
         bad = rejects(parsed)
         if bad.limit(1).count():
