@@ -48,5 +48,10 @@ def client_clock_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dau_archive_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily active device rows rebuilt from the raw archive."""
-    return I.archive_first_starts(_parsed(spark, tables_dir))
+    """Daily active device table rebuilt from the raw archive by the backfill job."""
+    from shoppulse.session import new_work_dir
+    from shoppulse.streaming.backfill import backfill_dau
+
+    table = new_work_dir(spark, "dau_archive_backfill") + "/dau"
+    lines = read_table(spark, tables_dir, "log_lines", spread_out=True)
+    return backfill_dau(spark, lines, table)

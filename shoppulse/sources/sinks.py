@@ -84,16 +84,19 @@ def merge_partitioned(
     order_cols,
     latest: bool = False,
     extra_partitions=(),
+    partitions=None,
 ) -> list:
     """Upsert rows into a partitioned table: per key the smallest (or latest) row wins.
 
     Only the partitions the batch holds, plus extra_partitions (where older
     versions of its keys live), are read and rewritten. An empty batch writes
-    nothing. Returns the partitions rewritten.
+    nothing. partitions, when the caller already knows them, lists the
+    partition values the batch holds. Returns the partitions rewritten.
     """
     updates = updates.persist()
     try:
-        parts = sorted(set(touched_partitions(updates, partition_col)) | set(extra_partitions))
+        held = touched_partitions(updates, partition_col) if partitions is None else partitions
+        parts = sorted(set(held) | set(extra_partitions))
         if not parts:
             return []
         existing = read_partitions(spark, path, updates.schema, partition_col, parts)

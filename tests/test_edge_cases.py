@@ -225,3 +225,25 @@ def test_late_orders_against_earlier_arrivals(spark):
     msgs = spark.createDataFrame([(o, i, t) for o, i, t in rows], "msg_offset long, id string, create_time string")
     got = {r.create_date: (r.messages, r.late, r.max_lag_ms) for r in O.late_order_report(msgs, rows_per_block=2).collect()}
     assert got == {"2025-03-01": (4, 1, 601_000), "2025-02-28": (1, 1, 43_200_000)}
+
+
+def test_rejects_keep_raw_body(spark, scratch_dir):
+    import os
+
+    bodies = ['{"type":"startup"}', "{bad", "  "]
+    path = os.path.join(scratch_dir, "rejects")
+    I.write_rejects(I.parsed_lines(lines(spark, bodies)), path)
+    got = sorted((r.line_id, r.body) for r in spark.read.parquet(path).collect())
+    assert got == [(2, "{bad"), (3, "  ")]
+
+
+def test_tiles_serialize_as_json_array(spark):
+    df = starts(spark, [("d1", "1", BASE + 86_400_000)])
+    msgs = spark.createDataFrame(
+        [(1, "o1", "2025-03-02 10:00:00", "12.50"), (2, "o2", "2025-03-02 11:00:00", "N/A")],
+        "msg_offset long, id string, create_time string, total_amount string",
+    )
+    tiles = R.realtime_total(df, O.clean_orders(msgs), "2025-03-02")
+    got = json.loads(R.tiles_json(tiles).collect()[0].json)
+    assert {t["id"]: t["value"] for t in got} == {"dau": 1.0, "new_mid": 1.0, "order_amount": 12.5}
+    assert all(set(t) == {"id", "name", "value"} for t in got)

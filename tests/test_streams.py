@@ -64,6 +64,7 @@ def test_dau_stream_many_batches_and_restart(spark, scratch_dir):
     assert sum(r.arrived for r in counts) == pq.read_metadata(os.path.join(tables_dir(SCALE), "app_starts.parquet")).num_rows
     assert all(0 <= r.remaining <= r.arrived for r in counts)
     assert counts[0].remaining == counts[0].arrived
+    assert_same(spark_rows(dau.read_seen(spark, root)), expect("seen_device_set"))
 
 
 def test_dau_batch_replay_changes_nothing(spark, scratch_dir):
@@ -141,3 +142,28 @@ def test_dau_stream_reports_arrivals_in_progress(spark, scratch_dir):
     metrics = [p["observedMetrics"]["arrived"]["rows"] for p in q.recentProgress if p.get("observedMetrics")]
     total = pq.read_metadata(os.path.join(tables_dir("sf0.001"), "app_starts.parquet")).num_rows
     assert sum(metrics) == total
+
+
+def test_backfill_overwrites_only_archived_days(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from shoppulse.streaming.backfill import backfill_dau
+
+    table = os.path.join(scratch_dir, "dau")
+    # A day the archive does not hold, and a wrong row on a day it does: made up for the test.
+    planted = spark.createDataFrame(
+        [("00", "keepme", None, None, None, None, None, "startup", None, 1, "2001-01-01"),
+         ("00", "dropme", None, None, None, None, None, "startup", None, 2, "2025-03-02")],
+        "log_hour string, mid string, uid string, os string, appid string, area string, ch string, "
+        "log_type string, vs string, ts long, log_date string",
+    )
+    planted.write.partitionBy("log_date").parquet(table)
+    lines = spark.read.parquet(os.path.join(tables_dir(SCALE), "log_lines.parquet"))
+    first = spark_rows(backfill_dau(spark, lines, table))
+    again = spark_rows(backfill_dau(spark, lines, table))
+    assert first == again
+    got = backfill_dau(spark, lines, table)
+    assert got.where(F.col("mid") == "keepme").count() == 1
+    assert got.where(F.col("mid") == "dropme").count() == 0
+    archived = got.where(F.col("log_date") != "2001-01-01")
+    assert_same(spark_rows(archived), expect("dau_archive_backfill"))
