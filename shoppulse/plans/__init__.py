@@ -10,12 +10,12 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def duckdb_sql(name: str) -> str:
     """The DuckDB statement of a query, stored beside the plans as sql/<name>.sql."""
     return resources.files(__package__).joinpath("sql", f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list:
+def duckdb_sql_names() -> list:
     return sorted(p.name[:-4] for p in resources.files(__package__).joinpath("sql").iterdir() if p.name.endswith(".sql"))
 
 

@@ -5,7 +5,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from shoppulse.plans import reference_sql
+from shoppulse.plans import duckdb_sql
 from shoppulse.sources.tables import stream_files
 from shoppulse.streaming import alerts, cdc, dau, ingest, orders
 from tests.compare import assert_same, duck, duck_rows, spark_rows
@@ -52,7 +52,7 @@ def run_in_two_phases(spark, scratch, table, job, parts=6, **kw):
 
 
 def expect(name):
-    return duck_rows(duck(tables_dir(SCALE)), reference_sql(name))
+    return duck_rows(duck(tables_dir(SCALE)), duckdb_sql(name))
 
 
 def test_dau_stream_many_batches_and_restart(spark, scratch_dir):
