@@ -97,3 +97,16 @@ def device_account_clusters(links: DataFrame, devices: DataFrame) -> DataFrame:
         F.coalesce("cluster_devices", F.lit(1)).cast("long").alias("cluster_devices"),
         F.coalesce("cluster_accounts", F.lit(0)).cast("long").alias("cluster_accounts"),
     )
+
+
+def abuse_rings(clusters: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Clusters holding at least one device with a stored coupon alert.
+
+    clusters has one row per device (mid, cluster_id, cluster_devices,
+    cluster_accounts); alerts has one row per stored alert with its mid.
+    """
+    per_device = alerts.groupBy("mid").agg(F.count("*").alias("alerts"))
+    joined = clusters.join(per_device, "mid")
+    return joined.groupBy("cluster_id", "cluster_devices", "cluster_accounts").agg(
+        F.count("*").alias("alerted_devices"), F.sum("alerts").cast("long").alias("alerts")
+    )

@@ -14,3 +14,13 @@ def account_device_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     actions = read_table(spark, tables_dir, "app_actions", ["mid", "uid"])
     links = starts.unionByName(actions)
     return device_account_clusters(links, links)
+
+
+def coupon_abuse_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Device-account clusters that contain devices with stored coupon alerts."""
+    from shoppulse.operators import alerts as L
+    from shoppulse.operators.graph import abuse_rings
+
+    actions = read_table(spark, tables_dir, "app_actions", ["mid", "uid", "evid", "itemid", "ts"], spread_out=True)
+    stored = L.throttle(L.alert_windows(L.window_profiles(L.panes(actions))))
+    return abuse_rings(account_device_clusters(spark, tables_dir), stored)

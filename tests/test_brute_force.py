@@ -166,3 +166,19 @@ def test_day_filter_reaches_the_scan(spark):
     plan = find_query("realtime_hour_dau")(spark, tables_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(ts), GreaterThanOrEqual(ts," in plan
     assert "ReadSchema: struct<mid:string,ts:bigint>" in plan
+
+
+def test_abuse_rings_agree_with_clusters_and_alerts(spark):
+    base = tables_dir("sf0.01")
+    rings = find_query("coupon_abuse_rings")(spark, base).collect()
+    clusters = {r.mid: r.cluster_id for r in find_query("account_device_clusters")(spark, base).collect()}
+    alerts = find_query("coupon_alerts")(spark, base).collect()
+    want = {}
+    for a in alerts:
+        cid = clusters[a.mid]
+        devs, n = want.get(cid, (set(), 0))
+        devs.add(a.mid)
+        want[cid] = (devs, n + 1)
+    got = {r.cluster_id: (r.alerted_devices, r.alerts) for r in rings}
+    assert got == {c: (len(d), n) for c, (d, n) in want.items()}
+    assert all(r.alerted_devices <= r.cluster_devices for r in rings)
