@@ -247,3 +247,11 @@ def test_tiles_serialize_as_json_array(spark):
     got = json.loads(R.tiles_json(tiles).collect()[0].json)
     assert {t["id"]: t["value"] for t in got} == {"dau": 1.0, "new_mid": 1.0, "order_amount": 12.5}
     assert all(set(t) == {"id", "name", "value"} for t in got)
+
+
+def test_report_day_defaults_to_today(spark):
+    from shoppulse.functions.time import report_day
+
+    clock = F.lit(dt.datetime(2025, 3, 2, 23, 30, tzinfo=dt.timezone.utc))
+    got = spark.range(1).select(report_day(None, clock).alias("a"), report_day("2024-01-05", clock).alias("b")).collect()[0]
+    assert (got.a, got.b) == ("2025-03-02", "2024-01-05")
