@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoppulse.session import path_exists, remove_own_dir
 
@@ -52,27 +53,66 @@ def cluster_by_partition(df: DataFrame, partition_col: str, files_per_partition:
 
 
 def overwrite_partitions(
-    spark: SparkSession, df: DataFrame, path: str, partition_col: str, staged: bool = True, files_per_partition: int = 1
-) -> None:
-    """Replace the partitions present in df.
+    spark: SparkSession,
+    df: DataFrame,
+    path: str,
+    partition_col: str,
+    staged: bool = True,
+    files_per_partition: int = 1,
+    options: dict | None = None,
+) -> set | None:
+    """Replace the partitions present in df; returns the values written when staged.
 
     When df was computed from the same table (staged), it is first written to
     a staging folder, which breaks the read-then-overwrite cycle on one path.
     """
     source = cluster_by_partition(df, partition_col, files_per_partition)
     staging = None
+    written = None
     if staged:
         staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
         source.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
         source = spark.read.schema(df.schema).parquet(staging)
+        written = set(touched_partitions(source, partition_col))
     (
         source.write.mode("overwrite")
+        .options(**(options or {}))
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
     )
     if staging:
         remove_own_dir(spark, staging)
+    return written
+
+
+def clear_partitions(spark: SparkSession, path: str, schema, partition_col: str, values) -> None:
+    """Empty the given partitions of a stored table with Spark's static partition overwrite.
+
+    A dynamic overwrite cannot empty a partition (no rows, nothing replaced), so
+    the table is attached as a temporary external table and each partition is
+    overwritten with zero rows; dropping the external table keeps the data.
+    """
+    if not values:
+        return
+    name = f"shoppulse_clear_{uuid.uuid4().hex[:12]}"
+    data_cols = [f for f in schema.fields if f.name != partition_col]
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_cols)
+    empty = f"{name}_empty"
+    spark.createDataFrame([], T.StructType(data_cols)).createOrReplaceTempView(empty)
+    spark.sql(
+        f"CREATE TABLE {name} ({ddl}, `{partition_col}` STRING) USING parquet "
+        f"PARTITIONED BY (`{partition_col}`) LOCATION '{path}'"
+    )
+    try:
+        cols = ", ".join(f"`{f.name}`" for f in data_cols)
+        for v in values:
+            literal = str(v).replace("'", "\\'")
+            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION (`{partition_col}` = '{literal}')")
+            spark.sql(f"INSERT OVERWRITE {name} PARTITION (`{partition_col}` = '{literal}') SELECT {cols} FROM {empty}")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.dropTempView(empty)
 
 
 def merge_partitioned(
@@ -85,13 +125,15 @@ def merge_partitioned(
     latest: bool = False,
     extra_partitions=(),
     partitions=None,
+    options: dict | None = None,
 ) -> list:
     """Upsert rows into a partitioned table: per key the smallest (or latest) row wins.
 
     Only the partitions the batch holds, plus extra_partitions (where older
     versions of its keys live), are read and rewritten. An empty batch writes
     nothing. partitions, when the caller already knows them, lists the
-    partition values the batch holds. Returns the partitions rewritten.
+    partition values the batch holds; options go to the Parquet writer.
+    Returns the partitions rewritten.
     """
     updates = updates.persist()
     try:
@@ -102,7 +144,10 @@ def merge_partitioned(
         existing = read_partitions(spark, path, updates.schema, partition_col, parts)
         combined = updates if existing is None else existing.unionByName(updates)
         merged = keep_one_per_key(combined, keys, order_cols, latest=latest)
-        overwrite_partitions(spark, merged, path, partition_col, staged=existing is not None)
+        written = overwrite_partitions(spark, merged, path, partition_col, staged=existing is not None, options=options)
+        if written is not None and extra_partitions:
+            # A key that moved can leave its old partition with no rows.
+            clear_partitions(spark, path, updates.schema, partition_col, [p for p in parts if p not in written])
         return parts
     finally:
         updates.unpersist()
@@ -127,7 +172,10 @@ def replace_keys(
         return []
     existing = read_partitions(spark, path, rows.schema, partition_col, parts)
     kept = rows if existing is None else existing.join(replaced.select(*keys).distinct(), list(keys), "left_anti").unionByName(rows)
-    overwrite_partitions(spark, kept, path, partition_col, staged=existing is not None)
+    written = overwrite_partitions(spark, kept, path, partition_col, staged=existing is not None)
+    if written is not None:
+        # Replacing keys can leave a partition with no rows at all.
+        clear_partitions(spark, path, rows.schema, partition_col, [p for p in parts if p not in written])
     return parts
 
 

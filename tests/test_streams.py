@@ -167,3 +167,59 @@ def test_backfill_overwrites_only_archived_days(spark, scratch_dir):
     assert got.where(F.col("mid") == "dropme").count() == 0
     archived = got.where(F.col("log_date") != "2001-01-01")
     assert_same(spark_rows(archived), expect("dau_archive_backfill"))
+
+
+def test_order_moved_to_another_day_leaves_the_old_day(spark, scratch_dir):
+    from shoppulse import schemas
+    from shoppulse.streaming.orders import OrderPaths, process_batch, read_orders
+
+    def msg(offset, oid, ct, amount):
+        row = {f: None for f in schemas.ORDER_FIELDS}
+        row.update(id=oid, create_time=ct, total_amount=amount, order_status="1001", user_id="7")
+        return (offset, *[row[f] for f in schemas.ORDER_FIELDS])
+
+    paths = OrderPaths(os.path.join(scratch_dir, "o"))
+    first = spark.createDataFrame([msg(1, "a", "2025-03-01 10:00:00", "5.00"), msg(2, "b", "2025-03-01 11:00:00", "7.00")], schemas.ORDER_INFO)
+    process_batch(spark, first, 0, paths)
+    moved = spark.createDataFrame([msg(3, "a", "2025-03-04 09:00:00", "6.00")], schemas.ORDER_INFO)
+    process_batch(spark, moved, 1, paths)
+    got = sorted((r.id, r.create_date, str(r.total_amount)) for r in read_orders(spark, paths.root).collect())
+    assert got == [("a", "2025-03-04", "6.00"), ("b", "2025-03-01", "7.00")]
+    hourly = sorted((r.create_date, r.create_hour, r.orders) for r in orders.read_hourly(spark, paths.root).collect())
+    assert hourly == [("2025-03-01", "11", 1), ("2025-03-04", "09", 1)]
+
+
+def test_order_leaving_its_only_day_empties_that_day(spark, scratch_dir):
+    from shoppulse import schemas
+    from shoppulse.streaming.orders import OrderPaths, process_batch, read_orders
+
+    def msg(offset, oid, ct):
+        row = {f: None for f in schemas.ORDER_FIELDS}
+        row.update(id=oid, create_time=ct, total_amount="1.00", order_status="1001", user_id="7")
+        return (offset, *[row[f] for f in schemas.ORDER_FIELDS])
+
+    paths = OrderPaths(os.path.join(scratch_dir, "o"))
+    process_batch(spark, spark.createDataFrame([msg(1, "a", "2025-03-01 10:00:00")], schemas.ORDER_INFO), 0, paths)
+    process_batch(spark, spark.createDataFrame([msg(2, "a", "2025-03-05 10:00:00")], schemas.ORDER_INFO), 1, paths)
+    got = [(r.id, r.create_date) for r in read_orders(spark, paths.root).collect()]
+    assert got == [("a", "2025-03-05")]
+    hourly = [(r.create_date, r.create_hour, r.orders) for r in orders.read_hourly(spark, paths.root).collect()]
+    assert hourly == [("2025-03-05", "10", 1)]
+
+
+def test_late_click_withdraws_the_only_alert_of_a_day(spark, scratch_dir):
+    from shoppulse import schemas
+    from shoppulse.streaming.alerts import AlertPaths, process_batch, read_alerts
+
+    base = 1_740_787_200_000
+
+    def act(s, uid, evid):
+        return ("dev", uid, None, None, None, None, "event", evid, "1", "2", "9", base + s * 1000)
+
+    paths = AlertPaths(os.path.join(scratch_dir, "a"))
+    coupons = spark.createDataFrame([act(1, "u1", "coupon"), act(2, "u2", "coupon"), act(3, "u3", "coupon")], schemas.APP_ACTIONS)
+    process_batch(spark, coupons, 0, paths, False)
+    assert read_alerts(spark, paths.root).count() == 1
+    click = spark.createDataFrame([act(2, "u1", "clickItem")], schemas.APP_ACTIONS)
+    process_batch(spark, click, 1, paths, False)
+    assert read_alerts(spark, paths.root).count() == 0
