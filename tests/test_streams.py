@@ -223,3 +223,27 @@ def test_late_click_withdraws_the_only_alert_of_a_day(spark, scratch_dir):
     click = spark.createDataFrame([act(2, "u1", "clickItem")], schemas.APP_ACTIONS)
     process_batch(spark, click, 1, paths, False)
     assert read_alerts(spark, paths.root).count() == 0
+
+
+def test_topic_files_round_trip(spark, scratch_dir):
+    import json
+
+    from shoppulse.sources.tables import stream_table, text_stream
+
+    root = os.path.join(scratch_dir, "ingest")
+    ingest.run(spark, stream_table(spark, tables_dir("sf0.001"), "log_lines"), root)
+    routed = {(r.topic, json.dumps(json.loads(r.value), sort_keys=True)) for r in ingest.read_routed(spark, root).collect()}
+    topics = spark.read.text(ingest.IngestPaths(root).topics).collect()
+    back = {(r.topic, json.dumps(json.loads(r.value), sort_keys=True)) for r in topics}
+    assert back == routed and len(topics) == len(routed)
+    # The same folder is a topic for a downstream stream.
+    seen = []
+    q = (
+        text_stream(spark, os.path.join(ingest.IngestPaths(root).topics, "batch_id=0", "topic=startup"))
+        .writeStream.foreachBatch(lambda df, bid: seen.append(df.count()))
+        .option("checkpointLocation", os.path.join(scratch_dir, "ck"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    assert sum(seen) == sum(1 for t, _ in routed if t == "startup")
