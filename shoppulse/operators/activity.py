@@ -20,10 +20,6 @@ from shoppulse.sources.sinks import keep_one_per_key
 START_TIE_FIELDS = ["uid", "os", "appid", "area", "ch", "type", "vs"]
 
 
-def with_log_date(starts: DataFrame) -> DataFrame:
-    return starts.withColumn("log_date", epoch_ms_to_date("ts"))
-
-
 def first_starts(starts: DataFrame) -> DataFrame:
     """One row per (log_date, mid): the start with the smallest ts.
 

@@ -13,7 +13,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoppulse.functions.text import mask_phone, parse_amount
-from shoppulse.functions.time import datetime_text_to_epoch_ms, is_datetime_text
+from shoppulse.functions.time import (
+    datetime_text_date,
+    datetime_text_hour,
+    datetime_text_to_epoch_ms,
+    is_datetime_text,
+)
 from shoppulse.schemas import ORDER_FIELDS
 from shoppulse.sources.sinks import keep_one_per_key
 
@@ -40,12 +45,11 @@ def masked_phones(order_info: DataFrame) -> DataFrame:
 
 
 def split_create_times(order_info: DataFrame) -> DataFrame:
-    valid = is_datetime_text("create_time")
     return order_info.select(
         "msg_offset",
-        F.when(valid, F.substring("create_time", 1, 10)).alias("create_date"),
-        F.when(valid, F.substring("create_time", 12, 2)).alias("create_hour"),
-        valid.alias("valid"),
+        datetime_text_date("create_time").alias("create_date"),
+        datetime_text_hour("create_time").alias("create_hour"),
+        is_datetime_text("create_time").alias("valid"),
     )
 
 

@@ -108,9 +108,3 @@ TABLES = {
     "sku_info": SKU_INFO,
     "province": PROVINCE,
 }
-
-# Stored daily active device row: a device's first start of a day.
-DAU_COLUMNS = ["log_date", "log_hour", "mid", "uid", "os", "appid", "area", "ch", "log_type", "vs", "ts"]
-
-# Stored order row, as the order table keeps it.
-ORDER_TABLE_COLUMNS = [c for c in ORDER_FIELDS] + ["create_date", "create_hour"]

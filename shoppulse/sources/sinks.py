@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -197,10 +197,16 @@ def write_topic_files(df: DataFrame, path: str, batch_id: int, topic_col: str =
     )
 
 
-def kafka_sink_options(bootstrap_servers: str) -> dict:
-    """Writer options for publishing ``topic``/``value`` rows to Kafka (connector required)."""
-    return {"kafka.bootstrap.servers": bootstrap_servers}
+def kafka_sink(stream: DataFrame, bootstrap_servers: str, checkpoint: str, topic_col: str = "topic", value_col: str = "value"):
+    """Publish a stream of (topic, value) rows to Kafka, unkeyed; needs the Kafka connector.
 
-
-def as_json_column(cols) -> Column:
-    return F.to_json(F.struct(*cols))
+    Offsets of the source and the sink's progress live in the checkpoint, so a
+    restart resumes without re-reading committed input.
+    """
+    return (
+        stream.select(F.col(topic_col).alias("topic"), F.col(value_col).cast("string").alias("value"))
+        .writeStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("checkpointLocation", checkpoint)
+        .start()
+    )
