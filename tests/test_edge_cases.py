@@ -255,3 +255,20 @@ def test_report_day_defaults_to_today(spark):
     clock = F.lit(dt.datetime(2025, 3, 2, 23, 30, tzinfo=dt.timezone.utc))
     got = spark.range(1).select(report_day(None, clock).alias("a"), report_day("2024-01-05", clock).alias("b")).collect()[0]
     assert (got.a, got.b) == ("2025-03-02", "2024-01-05")
+
+
+def test_large_cluster_settings_apply_to_a_builder():
+    from shoppulse.session import LARGE_CLUSTER_CONF, configure
+
+    class Recorder:
+        def __init__(self):
+            self.conf = {}
+
+        def config(self, k, v):
+            self.conf[k] = v
+            return self
+
+    got = configure(Recorder(), {"spark.sql.shuffle.partitions": "400"}).conf
+    assert got["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    assert got["spark.sql.shuffle.partitions"] == "400"
+    assert set(LARGE_CLUSTER_CONF) <= set(got)
