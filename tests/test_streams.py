@@ -14,9 +14,9 @@ from tests.conftest import tables_dir
 SCALE = "sf0.01"
 
 
-def land(table: str, folder: str, parts: int, seed: int = 7):
+def land(table: str, folder: str, parts: int, seed: int = 7, scale: str = SCALE):
     """Split a table into files whose order mixes early and late rows."""
-    t = pq.read_table(os.path.join(tables_dir(SCALE), f"{table}.parquet"))
+    t = pq.read_table(os.path.join(tables_dir(scale), f"{table}.parquet"))
     n = t.num_rows
     # Interleave: file k gets rows k, k+parts, ... so every file spans the whole time range.
     import numpy as np
@@ -33,12 +33,12 @@ def land(table: str, folder: str, parts: int, seed: int = 7):
     return paths
 
 
-def run_in_two_phases(spark, scratch, table, job, parts=6, **kw):
+def run_in_two_phases(spark, scratch, table, job, parts=6, scale=SCALE, **kw):
     landing = os.path.join(scratch, "landing")
     staged = os.path.join(scratch, "staged")
     os.makedirs(landing)
     os.makedirs(staged)
-    files = land(table, staged, parts)
+    files = land(table, staged, parts, scale=scale)
     root = os.path.join(scratch, "out")
     half = len(files) // 2
     for i, f in enumerate(files[:half]):
@@ -51,8 +51,8 @@ def run_in_two_phases(spark, scratch, table, job, parts=6, **kw):
     return root
 
 
-def expect(name):
-    return duck_rows(duck(tables_dir(SCALE)), duckdb_sql(name))
+def expect(name, scale=SCALE):
+    return duck_rows(duck(tables_dir(scale)), duckdb_sql(name))
 
 
 def test_dau_stream_many_batches_and_restart(spark, scratch_dir):
@@ -247,3 +247,14 @@ def test_topic_files_round_trip(spark, scratch_dir):
     )
     q.awaitTermination()
     assert sum(seen) == sum(1 for t, _ in routed if t == "startup")
+
+
+@pytest.mark.parametrize("job,table,name,kw", [
+    (dau, "app_starts", "dau_stream", {}),
+    (orders, "order_info", "order_stream", {}),
+    (alerts, "app_actions", "coupon_alert_stream", {"as_coded": False}),
+])
+def test_streams_on_odd_rows(spark, scratch_dir, job, table, name, kw):
+    root = run_in_two_phases(spark, scratch_dir, table, job, parts=4, scale="odd", **kw)
+    read = {"dau_stream": dau.read_dau, "order_stream": orders.read_orders, "coupon_alert_stream": alerts.read_alerts}[name]
+    assert_same(spark_rows(read(spark, root)), expect(name, "odd"))
