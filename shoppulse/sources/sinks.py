@@ -60,18 +60,23 @@ def overwrite_partitions(
     staged: bool = True,
     files_per_partition: int = 1,
     options: dict | None = None,
+    staging_key: str | None = None,
 ) -> set | None:
     """Replace the partitions present in df; returns the values written when staged.
 
     When df was computed from the same table (staged), it is first written to
     a staging folder, which breaks the read-then-overwrite cycle on one path.
+    With a staging_key (a micro-batch id), a retry after a crash between the
+    staging write and the end of the overwrite re-applies the completed staging
+    copy instead of recomputing from a partly replaced table.
     """
     source = cluster_by_partition(df, partition_col, files_per_partition)
     staging = None
     written = None
     if staged:
-        staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
-        source.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+        staging = f"{path.rstrip('/')}_staging/{staging_key or uuid.uuid4().hex}"
+        if not (staging_key and path_exists(spark, f"{staging}/_SUCCESS")):
+            source.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
         source = spark.read.schema(df.schema).parquet(staging)
         written = set(touched_partitions(source, partition_col))
     (
@@ -126,6 +131,7 @@ def merge_partitioned(
     extra_partitions=(),
     partitions=None,
     options: dict | None = None,
+    staging_key: str | None = None,
 ) -> list:
     """Upsert rows into a partitioned table: per key the smallest (or latest) row wins.
 
@@ -144,7 +150,9 @@ def merge_partitioned(
         existing = read_partitions(spark, path, updates.schema, partition_col, parts)
         combined = updates if existing is None else existing.unionByName(updates)
         merged = keep_one_per_key(combined, keys, order_cols, latest=latest)
-        written = overwrite_partitions(spark, merged, path, partition_col, staged=existing is not None, options=options)
+        written = overwrite_partitions(
+            spark, merged, path, partition_col, staged=existing is not None, options=options, staging_key=staging_key
+        )
         if written is not None and extra_partitions:
             # A key that moved can leave its old partition with no rows.
             clear_partitions(spark, path, updates.schema, partition_col, [p for p in parts if p not in written])
@@ -160,6 +168,7 @@ def replace_keys(
     path: str,
     keys,
     partition_col: str,
+    staging_key: str | None = None,
 ) -> list:
     """Drop every stored row whose key is in replaced, then add rows.
 
@@ -172,7 +181,7 @@ def replace_keys(
         return []
     existing = read_partitions(spark, path, rows.schema, partition_col, parts)
     kept = rows if existing is None else existing.join(replaced.select(*keys).distinct(), list(keys), "left_anti").unionByName(rows)
-    written = overwrite_partitions(spark, kept, path, partition_col, staged=existing is not None)
+    written = overwrite_partitions(spark, kept, path, partition_col, staged=existing is not None, staging_key=staging_key)
     if written is not None:
         # Replacing keys can leave a partition with no rows at all.
         clear_partitions(spark, path, rows.schema, partition_col, [p for p in parts if p not in written])

@@ -87,7 +87,9 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: S
             if touched is not None
             else fresh.select("mid", "session_start", "start_day").limit(0)
         )
-        replace_keys(spark, replaced, fresh, paths.sessions, ["mid", "session_start"], "start_day")
+        replace_keys(
+            spark, replaced, fresh, paths.sessions, ["mid", "session_start"], "start_day", staging_key=f"batch_{int(batch_id)}"
+        )
         extent.unpersist()
         if touched is not None:
             touched.unpersist()

@@ -258,3 +258,25 @@ def test_streams_on_odd_rows(spark, scratch_dir, job, table, name, kw):
     root = run_in_two_phases(spark, scratch_dir, table, job, parts=4, scale="odd", **kw)
     read = {"dau_stream": dau.read_dau, "order_stream": orders.read_orders, "coupon_alert_stream": alerts.read_alerts}[name]
     assert_same(spark_rows(read(spark, root)), expect(name, "odd"))
+
+
+def test_retry_after_a_crash_mid_overwrite_reapplies_the_staged_merge(spark, scratch_dir):
+    import shutil
+
+    from shoppulse.sources.sinks import merge_partitioned
+
+    table = os.path.join(scratch_dir, "t")
+    first = spark.createDataFrame([("a", 1, "d1"), ("b", 2, "d1"), ("c", 3, "d2")], "k string, v long, d string")
+    merge_partitioned(spark, first, table, ["k"], "d", ["v"])
+    batch = spark.createDataFrame([("a", 0, "d1"), ("e", 5, "d2")], "k string, v long, d string")
+    merge_partitioned(spark, batch, table, ["k"], "d", ["v"], staging_key="batch_7")
+    after = sorted(tuple(r) for r in spark.read.parquet(table).collect())
+    # Simulate a crash during the overwrite: the staging copy survives and one day is lost.
+    # (The lost folder is made up for the test by removing what the merge wrote.)
+    staged = sorted(tuple(r) for r in spark.read.parquet(table).collect())
+    spark.createDataFrame([("a", 0, "d1"), ("b", 2, "d1"), ("c", 3, "d2"), ("e", 5, "d2")], "k string, v long, d string") \
+        .write.mode("overwrite").partitionBy("d").parquet(table + "_staging/batch_7")
+    shutil.rmtree(os.path.join(table, "d=d2"))
+    merge_partitioned(spark, batch, table, ["k"], "d", ["v"], staging_key="batch_7")
+    assert sorted(tuple(r) for r in spark.read.parquet(table).collect()) == after == staged
+    assert after == [("a", 0, "d1"), ("b", 2, "d1"), ("c", 3, "d2"), ("e", 5, "d2")]
