@@ -44,13 +44,11 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    """True when every node has at most one parent and no parent has a parent."""
-    parents = edges.groupBy("src").agg(F.count_distinct("dst").alias("k"))
-    many = parents.where(F.col("k") > 1).limit(1).count()
-    if many:
-        return False
-    chained = edges.join(edges.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi").limit(1).count()
-    return chained == 0
+    """True when every node has at most one parent and no parent has a parent (one job)."""
+    two_parents = edges.groupBy("src").agg(F.count_distinct("dst").alias("k")).where(F.col("k") > 1)
+    chained = edges.join(edges.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi")
+    offending = two_parents.select(F.lit(1).alias("x")).unionByName(chained.select(F.lit(1).alias("x")))
+    return offending.limit(1).count() == 0
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
