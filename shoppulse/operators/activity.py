@@ -220,3 +220,16 @@ def hourly_dau_anomaly(starts: DataFrame, history_days: int = 7, threshold: floa
         z.cast("double").alias("z"),
         F.coalesce(F.abs(z) > threshold, F.lit(False)).alias("anomaly"),
     )
+
+
+def dau_by_first_channel(starts: DataFrame) -> DataFrame:
+    """Active devices per day by the channel of each device's first start ever.
+
+    The first start is the smallest ts (ties by smallest ch, nulls first); the
+    channel is trimmed and lower-cased. Device-days join one row per device, so
+    a busy device adds at most one row per active day.
+    """
+    first = starts.select("mid", "ts", "ch").groupBy("mid").agg(F.min(F.struct("ts", "ch")).alias("f"))
+    channel = first.select("mid", normalize_value(F.col("f.ch")).alias("channel"))
+    active = starts.select(epoch_ms_to_date("ts").alias("log_date"), "mid").distinct()
+    return active.join(channel, "mid").groupBy("log_date", "channel").agg(F.count("*").alias("dau"))

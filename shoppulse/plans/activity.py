@@ -65,3 +65,8 @@ def approx_dau(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hourly_dau_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hours whose first-start counts deviate from the previous seven days."""
     return A.hourly_dau_anomaly(_starts(spark, tables_dir, "mid", "ts"))
+
+
+def dau_by_channel_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active devices per day by the acquisition channel of their first start."""
+    return A.dau_by_first_channel(_starts(spark, tables_dir, "mid", "ts", "ch"))
