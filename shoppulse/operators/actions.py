@@ -104,3 +104,27 @@ def device_sessions(actions: DataFrame, gap_ms: int = 1_800_000, bucket_ms: int
         F.col("actions").cast("long").alias("actions"),
         F.col("accounts").cast("long").alias("accounts"),
     )
+
+
+def busiest_device_share(actions: DataFrame) -> DataFrame:
+    """Per day: actions, devices, the busiest device (ties by smallest mid) and its share of actions.
+
+    Counts per (day, device) are combined map-side; only one row per active
+    device-day reaches the per-day ranking.
+    """
+    per = actions.groupBy(epoch_ms_to_date("ts").alias("day"), "mid").agg(F.count("*").alias("n"))
+    day = Window.partitionBy("day")
+    ranked = per.select(
+        "day", "mid", "n",
+        F.sum("n").over(day).alias("actions"),
+        F.count("*").over(day).alias("devices"),
+        F.row_number().over(day.orderBy(F.desc("n"), F.asc("mid"))).alias("rank"),
+    )
+    return ranked.where(F.col("rank") == 1).select(
+        "day",
+        F.col("actions").cast("long").alias("actions"),
+        F.col("devices").cast("long").alias("devices"),
+        F.col("mid").alias("top_mid"),
+        F.col("n").alias("top_actions"),
+        (F.col("n") / F.col("actions")).cast("double").alias("top_share"),
+    )

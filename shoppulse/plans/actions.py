@@ -35,3 +35,8 @@ def accounts_per_device_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def device_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Action sessions per device split by 30 minutes of inactivity."""
     return X.device_sessions(_actions(spark, tables_dir, "mid", "uid", "ts"))
+
+
+def hot_device_share_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, the busiest device and its share of all actions."""
+    return X.busiest_device_share(_actions(spark, tables_dir, "mid", "ts"))
