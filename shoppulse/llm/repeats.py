@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse.session import shared_dir
@@ -276,3 +276,13 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
 def repeat_digests(docs: DataFrame, length: int = 400) -> DataFrame:
     """As remove_repeats, with the SHA-256 of the remaining bytes (kept_sha256) in their place."""
     return remove_repeats(docs, length).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("data", 256).alias("kept_sha256"))
+
+
+def as_text(data: str) -> Column:
+    """Bytes as text, without the parts of characters that a cut left over."""
+
+    @F.pandas_udf("string")
+    def decode(values: pd.Series) -> pd.Series:
+        return values.map(lambda v: None if v is None else bytes(v).decode("utf-8", "ignore"))
+
+    return decode(F.col(data))

@@ -255,3 +255,16 @@ def score_toxicity(docs: DataFrame, model: Model | None, threshold: float = 0.3)
 
     texts = docs.select("doc_id", is_held_out().alias("held_out"), F.coalesce("text", F.lit("")).alias("text"))
     return texts.mapInPandas(run, "doc_id long, held_out boolean, score double, predicted int")
+
+
+def toxicity(text: Column, model: Model | None) -> Column:
+    """The score of a text column (null: empty) under a model; 0 without one."""
+    if model is None:
+        return F.lit(0.0)
+
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        worst = np.array([m for m, _ in WordMargins(model).worst(texts.tolist())], float)
+        return pd.Series(model.probability(worst))
+
+    return score(F.coalesce(text, F.lit("")))
