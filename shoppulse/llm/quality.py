@@ -35,6 +35,27 @@ def _lines(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
 
 
+def _with(value: Column, body) -> Column:
+    """body(value), with value computed once.
+
+    A plain column would do, but the optimizer may copy its expression into
+    every place that uses it, the insides of loops included.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def _repeated_words(windows: Column) -> Column:
+    """Words that lie in windows found twice or more, from the windows' hashes."""
+    # In sorted order, equal windows are neighbours.
+    like = lambda all_, w, i: F.coalesce(w["h"] == F.get(all_, i)["h"], F.lit(False))
+    twice = lambda all_: F.transform(F.filter(all_, lambda w, i: like(all_, w, i - 1) | like(all_, w, i + 1)), lambda w: w["i"])
+    new_words = lambda starts: F.transform(starts, lambda s, i: F.coalesce(F.least(F.get(starts, i + 1) - s, F.lit(WINDOW_WORDS)), F.lit(WINDOW_WORDS)))
+    placed = F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i")))
+    starts = _with(F.sort_array(placed), lambda all_: F.sort_array(twice(all_)))
+    count = _with(starts, lambda s: F.aggregate(new_words(s), F.lit(0), lambda a, b: a + b))
+    return F.when(F.size(F.array_distinct(windows)) < F.size(windows), count).otherwise(0)
+
+
 def with_measures(docs: DataFrame) -> DataFrame:
     """Adds n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and identity to docs.
 
@@ -42,28 +63,22 @@ def with_measures(docs: DataFrame) -> DataFrame:
     whole text). Needs a column text without nulls.
     """
     words = F.array_remove(F.split("text", "[ \\t\\n\\x0B\\f\\r]+"), "")
-    # Each step is a column of its own: an expression used inside a lambda would be computed for every element.
-    steps = docs.withColumn("_words", words).withColumn("_lines", _lines(F.col("text")))
-    steps = steps.withColumn("_hashes", F.transform("_words", lambda w: F.xxhash64(w)))
-    window = lambda h, i: F.xxhash64(h, *(F.get("_hashes", i + k) for k in range(1, WINDOW_WORDS)))
-    whole = F.greatest(F.size("_hashes") - (WINDOW_WORDS - 1), F.lit(0))
-    steps = steps.withColumn("_windows", F.transform(F.slice("_hashes", F.lit(1), whole), window))
-    repeats = F.size(F.array_distinct("_windows")) < F.size("_windows")
-    placed = F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i")))
-    steps = steps.withColumn("_sorted", F.when(repeats, F.sort_array(placed)))
-    # In sorted order, equal windows are neighbours.
-    like = lambda s, i: F.coalesce(s["h"] == F.get("_sorted", i)["h"], F.lit(False))
-    starts = F.transform(F.filter("_sorted", lambda s, i: like(s, i - 1) | like(s, i + 1)), lambda s: s["i"])
-    steps = steps.withColumn("_starts", F.sort_array(starts))
-    new_words = F.transform("_starts", lambda s, i: F.coalesce(F.least(F.get("_starts", i + 1) - s, F.lit(WINDOW_WORDS)), F.lit(WINDOW_WORDS)))
-    return steps.select(
+    window = lambda all_: lambda h, i: F.xxhash64(h, *(F.get(all_, i + k) for k in range(1, WINDOW_WORDS)))
+    whole = lambda hashes: F.slice(hashes, F.lit(1), F.greatest(F.size(hashes) - (WINDOW_WORDS - 1), F.lit(0)))
+    from_windows = lambda v: F.struct(_repeated_words(v).alias("repeats"), F.array_min(v).alias("least"))
+    from_hashes = lambda hashes: _with(F.transform(whole(hashes), window(hashes)), from_windows)
+    from_words = lambda w: F.struct(
+        F.size(w).alias("n"), F.char_length(F.array_join(w, "")).alias("chars"), _with(F.transform(w, lambda x: F.xxhash64(x)), from_hashes).alias("windows")
+    )
+    found = docs.withColumn("_words", _with(words, from_words))
+    return found.select(
         *docs.columns,
-        F.size("_words").cast("long").alias("n_words"),
-        F.char_length(F.array_join("_words", "")).cast("long").alias("word_chars"),
+        F.col("_words.n").cast("long").alias("n_words"),
+        F.col("_words.chars").cast("long").alias("word_chars"),
         F.char_length(F.regexp_replace("text", "[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
-        (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        F.coalesce(F.aggregate(new_words, F.lit(0), lambda a, b: a + b), F.lit(0)).cast("long").alias("n_repeat_words"),
-        F.coalesce(F.array_min("_windows"), F.xxhash64("text")).alias("identity"),
+        _with(_lines(F.col("text")), lambda lines: F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
+        F.col("_words.windows.repeats").cast("long").alias("n_repeat_words"),
+        F.coalesce("_words.windows.least", F.xxhash64("text")).alias("identity"),
     )
 
 
