@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoppulse.session import shared_dir
+
 #: Characters between words.
 BLANKS = " \t\n\x0b\f\r"
 WORD = "[^ \\t\\n\\x0B\\f\\r]"
@@ -88,8 +90,8 @@ def fails_base_rules() -> Column:
 
 
 def template_lines(measured: DataFrame, least_documents: int, host_share: float) -> DataFrame:
-    """host and line (a hash) of every template line, from documents with host, text and identity."""
-    lines = measured.select("host", "identity", F.explode(F.array_distinct(F.transform(_lines(F.col("text")), line_hash))).alias("line"))
+    """host and line (a hash) of every template line, from documents with host, identity and lines."""
+    lines = measured.select("host", "identity", F.explode("lines.line").alias("line"))
     # Two steps, so that a line that all documents share is counted by many tasks.
     counts = lines.distinct().groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= least_documents)
     hosts = measured.select("host", "identity").distinct().groupBy("host").agg(F.count("*").alias("all"))
@@ -110,14 +112,16 @@ def judge_documents(
     Returns doc_id, the measures, base_failed, kept, n_removed_words and
     template_lines, the hashes of the document's lines to remove (null: none).
     """
+    shared_dir(docs.sparkSession)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"))
-    measured = with_measures(texts)
-    templates = template_lines(measured, least_documents, host_share)
     n_words = lambda line: F.size(F.array_remove(F.split(line, "[ \\t\\n\\x0B\\f\\r]+"), ""))
-    found = F.transform(_lines(F.col("text")), lambda line: F.struct(line_hash(line).alias("line"), n_words(line).alias("words")))
-    held = texts.select("doc_id", "host", F.explode(found).alias("l")).select("doc_id", "host", "l.*").join(templates, ["host", "line"])
+    lines = F.transform(_lines(F.col("text")), lambda line: F.struct(line_hash(line).alias("line"), n_words(line).alias("words")))
+    # The texts are read once; all that follows works on measures and line hashes.
+    measured = with_measures(texts).withColumn("lines", lines).drop("text").checkpoint()
+    templates = template_lines(measured, least_documents, host_share)
+    held = measured.select("doc_id", "host", F.explode("lines").alias("l")).select("doc_id", "host", "l.*").join(templates, ["host", "line"])
     removed = held.groupBy("doc_id").agg(F.sum("words").alias("n_removed_words"), F.collect_set("line").alias("template_lines"))
-    judged = measured.drop("text", "host", "identity").join(removed, "doc_id", "left").withColumn("base_failed", fails_base_rules())
+    judged = measured.drop("host", "identity", "lines").join(removed, "doc_id", "left").withColumn("base_failed", fails_base_rules())
     lost = F.coalesce("n_removed_words", F.lit(0)).cast("long")
     return judged.withColumn("n_removed_words", lost).withColumn("kept", ~F.col("base_failed") & (lost <= F.col("n_words") * most_removed))
 
