@@ -17,7 +17,7 @@ HOUR_MS = 3_600_000
 MINUTE_MS = 60_000
 
 # Shape of a creation time such as '2025-03-02 09:15:00'.
-DATETIME_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+DATETIME_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:[0-5]\d\z"
 
 
 def _col(c) -> Column:

@@ -27,7 +27,7 @@ SUM_TYPE = "decimal(38,2)"
 
 def has_key(df_id) -> F.Column:
     c = F.col(df_id) if isinstance(df_id, str) else df_id
-    return c.isNotNull() & (F.trim(c) != "")
+    return F.coalesce(c.rlike(r"\S"), F.lit(False))
 
 
 def is_clean_message(order_info: DataFrame) -> F.Column:

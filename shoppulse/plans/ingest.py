@@ -9,12 +9,12 @@ from shoppulse.sources.tables import read_table
 
 
 def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return I.parsed_lines(read_table(spark, tables_dir, "log_lines", spread_out=True))
+    return I.parsed_lines(read_table(spark, tables_dir, "log_lines"))
 
 
 def raw_log_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each raw line is one JSON object."""
-    return I.validate(read_table(spark, tables_dir, "log_lines", spread_out=True))
+    return I.validate(read_table(spark, tables_dir, "log_lines"))
 
 
 def stamp_ingest_time(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,5 +53,5 @@ def dau_archive_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     from shoppulse.streaming.backfill import backfill_dau
 
     table = new_work_dir(spark, "dau_archive_backfill") + "/dau"
-    lines = read_table(spark, tables_dir, "log_lines", spread_out=True)
+    lines = read_table(spark, tables_dir, "log_lines")
     return backfill_dau(spark, lines, table)

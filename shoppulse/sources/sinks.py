@@ -44,12 +44,9 @@ def read_partitions(spark: SparkSession, path: str, schema, partition_col: str,
     return spark.read.schema(schema).parquet(path).where(F.col(partition_col).isin(list(values)))
 
 
-def cluster_by_partition(df: DataFrame, partition_col: str, files_per_partition: int = 1) -> DataFrame:
-    """Rows of one table partition in files_per_partition tasks, so a write makes that many files per day."""
-    if files_per_partition <= 1:
-        return df.repartition(partition_col)
-    spread = F.pmod(F.xxhash64(*df.columns), F.lit(int(files_per_partition)))
-    return df.repartition(partition_col, spread)
+def cluster_by_partition(df: DataFrame, partition_col: str) -> DataFrame:
+    """Rows of one table partition together, split over several tasks where a partition is large."""
+    return df.hint("rebalance", partition_col)
 
 
 def overwrite_partitions(
@@ -58,7 +55,6 @@ def overwrite_partitions(
     path: str,
     partition_col: str,
     staged: bool = True,
-    files_per_partition: int = 1,
     options: dict | None = None,
     staging_key: str | None = None,
 ) -> set | None:
@@ -70,7 +66,7 @@ def overwrite_partitions(
     staging write and the end of the overwrite re-applies the completed staging
     copy instead of recomputing from a partly replaced table.
     """
-    source = cluster_by_partition(df, partition_col, files_per_partition)
+    source = cluster_by_partition(df, partition_col)
     staging = None
     written = None
     if staged:

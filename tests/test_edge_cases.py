@@ -272,3 +272,40 @@ def test_large_cluster_settings_apply_to_a_builder():
     assert got["spark.sql.adaptive.skewJoin.enabled"] == "true"
     assert got["spark.sql.shuffle.partitions"] == "400"
     assert set(LARGE_CLUSTER_CONF) <= set(got)
+
+
+def test_lines_with_more_than_one_object_are_rejected(spark):
+    from shoppulse.functions.json import parse_object
+
+    # Made-up collector lines.
+    good = ['{"a":1}', ' {"a":{"b":[1]}}\n', '{"a":"} x"}', "{}"]
+    bad = ['{"a":1} trailing', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1}]', '{"a":1}}', '{"a":1},"b":2', "[1]", "", None]
+    rows = spark.createDataFrame([(b,) for b in good + bad], "body string")
+    got = [r[0] for r in rows.select(parse_object("body").isNotNull()).collect()]
+    assert got == [True] * len(good) + [False] * len(bad)
+
+
+def test_creation_times_and_ids_are_judged_to_the_last_character(spark):
+    from shoppulse.functions.time import is_datetime_text
+    from shoppulse.operators.orders import has_key
+
+    times = ["2025-03-02 09:15:59", "2025-03-02 09:15:60", "2025-03-02 09:15:00\n", None]
+    rows = spark.createDataFrame([(t,) for t in times], "t string")
+    assert [r[0] for r in rows.select(is_datetime_text("t")).collect()] == [True, False, False, False]
+    ids = spark.createDataFrame([("7",), ("\t",), (" ",), (None,)], "id string")
+    assert [r[0] for r in ids.select(has_key("id")).collect()] == [True, False, False, False]
+
+
+def test_a_large_day_is_written_by_several_tasks(spark, scratch_dir):
+    import os
+
+    from shoppulse.sources.sinks import cluster_by_partition
+
+    old = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    try:
+        rows = spark.range(400_000).selectExpr("id", "uuid() AS text", "'2025-03-02' AS day")
+        cluster_by_partition(rows, "day").write.partitionBy("day").parquet(f"{scratch_dir}/days")
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", old)
+    assert len([f for f in os.listdir(f"{scratch_dir}/days/day=2025-03-02") if f.endswith(".parquet")]) > 1
