@@ -19,6 +19,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoppulse.session import shared_dir
+
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?>"[^"]*"|'[^']*'|[^>"'])*+["']?)>""", re.DOTALL)
 #: Elements without an end tag.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -26,6 +28,8 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 RAW = set("script style textarea title noscript iframe xmp".split())
 #: Elements that never hold main text.
 ASIDE = RAW | set("head nav footer aside form template svg math button select dialog menu object audio video canvas".split())
+#: Elements that hold the article itself; they are no templates.
+FRAME = set("html body main article".split())
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Words in class, id or role that mark what surrounds an article.
 SURROUNDING = re.compile(
@@ -39,14 +43,16 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
 
 
 class _Element:
-    __slots__ = ("tag", "drop", "parts", "shape", "main")
+    __slots__ = ("tag", "drop", "hidden", "parts", "shape", "main")
 
-    def __init__(self, tag: str, drop: bool):
-        self.tag, self.drop, self.parts, self.shape, self.main = tag, drop, [], [tag], []
+    def __init__(self, tag: str, drop: bool, hidden: bool = False):
+        self.tag, self.drop, self.hidden, self.parts, self.shape, self.main = tag, drop, drop or hidden, [], [tag], []
 
 
 def read_page(html: str, templates: frozenset = frozenset()) -> tuple[str, set[int]]:
-    """The main text of a page, and the hashes of all elements with text.
+    """The main text of a page, and the hashes of the elements with text that could be templates.
+
+    What goes in any case is not among them.
 
     Elements whose hash is among templates are left out. The text is that of
     the page's articles, or of the whole page if it has none; blocks and runs
@@ -61,7 +67,7 @@ def read_page(html: str, templates: frozenset = frozenset()) -> tuple[str, set[i
             parent = stack[-1]
             number = xxhash.xxh3_64_intdigest("\x00".join(e.shape).encode("utf-8", "replace")) >> 1
             parent.shape.append(str(number))
-            if len(e.shape) > 1:
+            if len(e.shape) > 1 and not e.hidden and e.tag not in FRAME:
                 hashes.add(number)
             if e.drop or number in templates:
                 continue
@@ -99,7 +105,7 @@ def read_page(html: str, templates: frozenset = frozenset()) -> tuple[str, set[i
             named = " ".join(filter(None, (x for m in NAMES.findall(found[3]) for x in m)))
             in_article = any(e.tag in ("article", "main") for e in stack)
             around = tag not in ("html", "body", "main") and bool(named and SURROUNDING.search(named))
-            stack.append(_Element(tag, tag in ASIDE or around or tag == "header" and not in_article))
+            stack.append(_Element(tag, tag in ASIDE or around or tag == "header" and not in_article, stack[-1].hidden))
             if tag in RAW:
                 end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(html, at)
                 stack[-1].shape.append(html[at : end.start() if end else len(html)])
@@ -126,6 +132,7 @@ def extract_pages(pages: DataFrame, least_pages: int = 5, host_share: float = 0.
     the host hold it, and more than host_share of them. Pages with the same
     main text count once, so that copies of an article don't delete it.
     """
+    shared_dir(pages.sparkSession)
     page = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
 
     def survey(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -136,7 +143,7 @@ def extract_pages(pages: DataFrame, least_pages: int = 5, host_share: float = 0.
                 rows.append((page_id, host_of(url), xxhash.xxh3_64_intdigest(text.encode("utf-8", "replace")) >> 1, list(hashes)))
             yield pd.DataFrame(rows, columns=["page_id", "host", "main", "elements"])
 
-    surveyed = page.mapInPandas(survey, "page_id long, host string, main long, elements array<long>")
+    surveyed = page.mapInPandas(survey, "page_id long, host string, main long, elements array<long>").checkpoint()
     held = surveyed.select("page_id", "host", "main", F.explode("elements").alias("element"))
     counts = held.select("host", "main", "element").distinct().groupBy("host", "element").agg(F.count("*").alias("n"))
     hosts = surveyed.select("host", "main").distinct().groupBy("host").agg(F.count("*").alias("all"))
