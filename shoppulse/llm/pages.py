@@ -67,7 +67,7 @@ def read_page(html: str, templates: frozenset = frozenset()) -> tuple[str, set[i
             parent = stack[-1]
             number = xxhash.xxh3_64_intdigest("\x00".join(e.shape).encode("utf-8", "replace")) >> 1
             parent.shape.append(str(number))
-            if len(e.shape) > 1 and not e.hidden and e.tag not in FRAME:
+            if len(e.shape) > 1 and not e.hidden and e.tag not in FRAME | INLINE:
                 hashes.add(number)
             if e.drop or number in templates:
                 continue
