@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoppulse.session import shared_dir
@@ -178,22 +178,24 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
             for row, data in zip(batch["row"], batch["data"]):
                 for p in anchors(data, length).tolist():
                     a, b = around(data, p)
-                    whole = xxhash.xxh3_64_intdigest(data[a:b], p - a) >> 1
+                    # The lowest bit of a core tells its side.
+                    cores = []
                     if p + half <= len(data):
-                        out.append((row, p, xxhash.xxh3_64_intdigest(data[p : p + half], 1) >> 1, whole, p - a, b - p))
+                        cores.append(xxhash.xxh3_64_intdigest(data[p : p + half]) >> 2 << 1)
                     if p >= length - half:
-                        out.append((row, p, xxhash.xxh3_64_intdigest(data[p - length + half : p + GRAM], 2) >> 1, whole, p - a, b - p))
-            yield pd.DataFrame(out, columns=["row", "place", "core", "whole", "front", "back"])
+                        cores.append(xxhash.xxh3_64_intdigest(data[p - length + half : p + GRAM]) >> 2 << 1 | 1)
+                    out.append((row, p, xxhash.xxh3_64_intdigest(data[a:b], p - a) >> 1, cores, p - a, b - p))
+            yield pd.DataFrame(out, columns=["row", "place", "whole", "cores", "front", "back"])
 
-    places = rows.mapInPandas(find, "row long, place int, core long, whole long, front int, back int")
-    key = ["core", "whole"]
-    kinds = places.groupBy(*key).agg(F.count("*").alias("n"), F.min(F.struct("row", "place", "front", "back")).alias("one")).checkpoint()
-    several = kinds.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    equal = kinds.where("n > 1 and one.front + one.back >= " + str(length)).select(*key, F.array(F.struct((-F.col("one.front")).alias("start"), F.col("one.back").alias("end"))).alias("spans"))
+    # Surroundings of anchors, by their hash. Equal ones settle each other.
+    places = rows.mapInPandas(find, "row long, place int, whole long, cores array<long>, front int, back int").checkpoint()
+    kinds = places.groupBy("whole").agg(F.count("*").alias("n"), F.min_by(F.struct("row", "place", "front", "back", "cores"), "row").alias("one")).checkpoint()
+    equal = kinds.where("n > 1 and one.front + one.back >= " + str(length)).select("whole", (-F.col("one.front")).alias("start"), F.col("one.back").alias("end"))
 
-    # Surroundings that are met once and share a core with others: fetch their bytes and sort.
-    contested = kinds.join(several, "core").select(*key, "kinds", "one.row", "one.place")
-    wanted = contested.groupBy("row").agg(F.collect_list(F.struct("place", *key, "kinds")).alias("wanted"))
+    # Different surroundings that share a core: fetch their bytes and compare.
+    by_core = kinds.select("whole", "one.row", "one.place", F.explode("one.cores").alias("core"))
+    several = by_core.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    wanted = by_core.join(several, "core").groupBy("row").agg(F.collect_list(F.struct("place", "whole", "core", "kinds")).alias("wanted"))
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -204,14 +206,14 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
                     out.append((w["core"], w["whole"], w["kinds"], data[a : w["place"]][::-1], data[w["place"] : b]))
                 yield pd.DataFrame(out, columns=["core", "whole", "kinds", "before", "behind"])
 
-    fetched = rows.join(wanted, "row").select("data", "wanted").mapInPandas(fetch, "core long, whole long, kinds long, before binary, behind binary")
+    fetched = rows.join(wanted, "row").select("data", "wanted").mapInPandas(fetch, "core long, whole long, kinds long, before binary, behind binary").checkpoint()
 
     def sort(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[tuple] = []
 
         def settle() -> list[tuple]:
             spans = matches([h[2] for h in held], [h[3] for h in held], length)
-            return [(h[0], h[1], [{"start": a, "end": b} for a, b in merged(s)]) for h, s in zip(held, spans) if s]
+            return [(h[1], min(s)[0], max(b for _, b in s)) for h, s in zip(held, spans) if s]
 
         for batch in batches:
             out = []
@@ -221,31 +223,32 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
                     held = []
                 if not held or held[-1][1] != member[1]:
                     held.append(member)
-            yield pd.DataFrame(out, columns=["core", "whole", "spans"])
+            yield pd.DataFrame(out, columns=["whole", "start", "end"])
         if held:
-            yield pd.DataFrame(settle(), columns=["core", "whole", "spans"])
+            yield pd.DataFrame(settle(), columns=["whole", "start", "end"])
 
-    spans = "core long, whole long, spans array<struct<start int, end int>>"
-    few = fetched.where(F.col("kinds") <= MOST_SORTED).drop("kinds").repartition("core").sortWithinPartitions(*key).mapInPandas(sort, spans)
+    few = fetched.where(F.col("kinds") <= MOST_SORTED).drop("kinds").repartition("core").sortWithinPartitions("core", "whole").mapInPandas(sort, "whole long, start int, end int")
 
     def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for core, whole, before, behind in zip(batch["core"], batch["whole"], batch["before"], batch["behind"]):
-                data = before[::-1] + behind
-                starts = range(len(data) - length + 1)
-                hashes = [xxhash.xxh3_64_intdigest(data[s : s + length]) >> 1 for s in starts]
-                yield pd.DataFrame({"core": core, "whole": whole, "start": [s - len(before) for s in starts], "string": hashes})
-
-    # Too many surroundings for one task: count every string at its distance from the anchor.
-    listed = fetched.where(F.col("kinds") > MOST_SORTED).dropDuplicates(key).mapInPandas(strings, "core long, whole long, start int, string long")
-    shared = listed.groupBy("core", "start", "string").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    many = listed.join(shared, ["core", "start", "string"]).groupBy(*key).agg(
-        F.collect_list(F.struct("start", (F.col("start") + length).alias("end"))).alias("spans")
-    )
-    covered = equal.unionByName(few).unionByName(many)
-    moved = F.transform("spans", lambda s: F.struct((F.col("place") + s["start"]).alias("start"), (F.col("place") + s["end"]).alias("end")))
-    hits = places.select("row", "place", *key).join(covered, key).select("row", moved.alias("spans"))
-    return hits.groupBy("row").agg(F.flatten(F.collect_set("spans")).alias("spans"))
+                data, at = before[::-1] + behind, len(before)
+                # Each side tests the strings that hold its core.
+                fronts = range(length - half + 1, margin + 1) if core & 1 else range(length - half + 1)
+                fronts = [f for f in fronts if f <= at and at - f + length <= len(data)]
+                hashes = [xxhash.xxh3_64_intdigest(data[at - f : at - f + length], f) >> 1 for f in fronts]
+                yield pd.DataFrame({"string": hashes, "whole": whole, "start": [-f for f in fronts]})
+
+    # Too many surroundings for one task: look for every string at its distance from the anchor.
+    listed = fetched.where(F.col("kinds") > MOST_SORTED).mapInPandas(strings, "string long, whole long, start int")
+    same = Window.partitionBy("string")
+    shared = listed.select("*", (F.min("whole").over(same) < F.max("whole").over(same)).alias("shared")).where("shared")
+    many = shared.select("whole", "start", (F.col("start") + length).alias("end"))
+    # All spans around an anchor hold it, so together they are one.
+    covered = equal.unionByName(few).unionByName(many).groupBy("whole").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    hits = places.select("row", "place", "whole").join(covered, "whole")
+    moved = F.struct((F.col("place") + F.col("start")).alias("start"), (F.col("place") + F.col("end")).alias("end"))
+    return hits.groupBy("row").agg(F.collect_set(moved).alias("spans"))
 
 
 def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
