@@ -84,6 +84,10 @@ def with_measures(docs: DataFrame) -> DataFrame:
     )
 
 
+def text_hash() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
 def fails_base_rules() -> Column:
     few = F.col("n_words") < FEWEST_WORDS
     return few | (100 * F.col("n_repeat_words") > REPEATED_PERCENT * F.col("n_words"))
@@ -103,32 +107,39 @@ def judge_documents(
 ) -> DataFrame:
     """Measures and verdict for every document.
 
-    docs has doc_id (unique), text and the host column. A null text has no
+    docs has doc_id, text and the host column. Every row is judged by itself,
+    repeated rows and repeated or missing doc_ids included. A null text has no
     words; null hosts are one host. A line is a template if at least
     least_documents different documents of the host hold it, and more than
     host_share of them. A document is rejected if it fails the base rules, or
     if template lines held more than most_removed of its words.
 
-    Returns doc_id, the measures, base_failed, kept, n_removed_words and
+    Returns doc_id, host, text_hash, the measures, base_failed, kept, n_removed_words and
     template_lines, the hashes of the document's lines to remove (null: none).
     """
     shared_dir(docs.sparkSession)
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"))
+    texts = docs.select("doc_id", text_hash().alias("text_hash"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"))
     n_words = lambda line: F.size(F.array_remove(F.split(line, "[ \\t\\n\\x0B\\f\\r]+"), ""))
     lines = F.transform(_lines(F.col("text")), lambda line: F.struct(line_hash(line).alias("line"), n_words(line).alias("words")))
     # The texts are read once; all that follows works on measures and line hashes.
     measured = with_measures(texts).withColumn("lines", lines).drop("text").checkpoint()
+    # The checkpoint fixes the partitions, and with them the row numbers.
+    measured = measured.withColumn("row", F.monotonically_increasing_id())
     templates = template_lines(measured, least_documents, host_share)
-    held = measured.select("doc_id", "host", F.explode("lines").alias("l")).select("doc_id", "host", "l.*").join(templates, ["host", "line"])
-    removed = held.groupBy("doc_id").agg(F.sum("words").alias("n_removed_words"), F.collect_set("line").alias("template_lines"))
-    judged = measured.drop("host", "identity", "lines").join(removed, "doc_id", "left").withColumn("base_failed", fails_base_rules())
+    held = measured.select("row", "host", F.explode("lines").alias("l")).select("row", "host", "l.*").join(templates, ["host", "line"])
+    removed = held.groupBy("row").agg(F.sum("words").alias("n_removed_words"), F.collect_set("line").alias("template_lines"))
+    judged = measured.drop("identity", "lines").join(removed, "row", "left").drop("row").withColumn("base_failed", fails_base_rules())
     lost = F.coalesce("n_removed_words", F.lit(0)).cast("long")
     return judged.withColumn("n_removed_words", lost).withColumn("kept", ~F.col("base_failed") & (lost <= F.col("n_words") * most_removed))
 
 
 def clean_documents(docs: DataFrame, host: str = "source", **limits) -> DataFrame:
     """The kept documents, with all their columns, and without template lines in text."""
-    verdicts = judge_documents(docs, host, **limits).where("kept").select("doc_id", F.col("template_lines").alias("_remove"))
+    verdicts = judge_documents(docs, host, **limits).where("kept")
+    # Rows with equal host, doc_id and text share a verdict.
+    hosts = F.coalesce(F.col(host).cast("string"), F.lit(""))
+    key = F.xxhash64(F.coalesce("doc_id", F.lit(-1)), text_hash(), hosts)
+    remove = verdicts.select(F.xxhash64(F.coalesce("doc_id", F.lit(-1)), "text_hash", "host").alias("_row"), F.col("template_lines").alias("_remove"))
     stays = lambda line: ~F.array_contains("_remove", line_hash(line)) | ~line.rlike(WORD)
     text = F.when(F.col("_remove").isNull(), F.col("text")).otherwise(F.array_join(F.filter(F.split("text", "\n"), stays), "\n"))
-    return docs.join(verdicts, "doc_id").withColumn("text", text).select(*docs.columns)
+    return docs.withColumn("_row", key).join(remove.dropDuplicates(["_row"]), "_row").withColumn("text", text).select(*docs.columns)

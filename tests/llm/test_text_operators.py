@@ -112,6 +112,13 @@ def test_template_lines_go_but_copies_stay(spark):
     assert 200 not in kept
 
 
+def test_repeated_rows_are_cleaned_once_each(spark):
+    body = lambda i: "Home page of the town\n" + " ".join(chr(97 + i % 26) * (i // 26 + 1) + chr(97 + k) for k in range(9))
+    rows = [(i, body(i)) for i in range(30)] + [(1, body(1)), (1, body(2)), (None, body(3)), (None, body(3))]
+    kept = collections.Counter((r.doc_id, r.text) for r in quality.clean_documents(frame(spark, rows)).collect())
+    assert kept == collections.Counter((i, t.split("\n")[1]) for i, t in rows)
+
+
 def test_repeats_match_brute_force(spark, monkeypatch):
     rng = random.Random(2)
     text = lambda n: " ".join("".join(rng.choices("abcdeé", k=rng.randint(1, 8))) for _ in range(n))
