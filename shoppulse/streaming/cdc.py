@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shoppulse.functions.time import epoch_ms_to_date, timestamp_to_epoch_ms
 from shoppulse.operators.cdc import qualifying_entries, relay_messages
 from shoppulse.session import path_exists
-from shoppulse.streaming.runner import partition_text, start, write_with_batch
+from shoppulse.streaming.runner import partition_text, read_stored, start, write_with_batch
 
 
 @dataclass
@@ -68,4 +68,4 @@ def run(spark: SparkSession, feed_stream: DataFrame, root: str, database: str =
 
 
 def read_messages(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(RelayPaths(root).messages).select("feed_id", "row_index", "value")
+    return read_stored(spark, RelayPaths(root).messages, "feed_id long, row_index int, value string")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoppulse.operators.ingest import parsed_lines, rejects, stamped
 from shoppulse.sources.sinks import write_topic_files
-from shoppulse.streaming.runner import partition_text, start, write_with_batch
+from shoppulse.streaming.runner import read_stored, start, write_with_batch
 
 
 @dataclass
@@ -59,8 +59,9 @@ def run(spark: SparkSession, lines_stream: DataFrame, root: str, available_now:
 
 
 def read_routed(spark: SparkSession, root: str) -> DataFrame:
-    return partition_text(spark.read.parquet(IngestPaths(root).archive), "log_date").select("line_id", "log_date", "topic", "value")
+    schema = "line_id long, log_date string, topic string, value string"
+    return read_stored(spark, IngestPaths(root).archive, schema)
 
 
 def read_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(IngestPaths(root).rejects).select("line_id", "body")
+    return read_stored(spark, IngestPaths(root).rejects, "line_id long, body string")

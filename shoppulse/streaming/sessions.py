@@ -21,7 +21,7 @@ from shoppulse.functions.time import DAY_MS, epoch_ms_to_date
 from shoppulse.operators.actions import device_sessions
 from shoppulse.session import path_exists
 from shoppulse.sources.sinks import replace_keys
-from shoppulse.streaming.runner import partition_text, start, write_with_batch
+from shoppulse.streaming.runner import partition_text, read_stored, start, write_with_batch
 
 GAP_MS = 1_800_000
 _EPOCH = dt.date(1970, 1, 1)
@@ -103,8 +103,7 @@ def run(spark: SparkSession, actions_stream: DataFrame, root: str, available_now
 
 
 def read_sessions(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(SessionPaths(root).sessions).select(
-        "mid", "session_start", "session_end", "actions", "accounts"
-    )
+    schema = "mid string, session_start long, session_end long, actions long, accounts long"
+    return read_stored(spark, SessionPaths(root).sessions, schema)
 
 
