@@ -1,16 +1,14 @@
 """Language-model scores by deleted interpolation.
 
-The probability of a word given the one before mixes three estimates: the
-pair's relative frequency, the word's own, and an even share. How much each
-counts depends on how often the earlier word was seen; the weights of every
-such bucket are learned by expectation maximisation on counts of a held-out
-part of the training documents.
-
-Pairs are counted between the most frequent words and one class for all
-others, so their table has a fixed size whatever the corpus. Within that class
-a word is predicted by its own frequency, mixed in the same way with an even
-share and a chance of unseen words. Word counts cover every word: the most
-frequent ones are looked up in a table of fixed size, all others by a join.
+The probability of a word given the one before mixes four estimates: the
+pair's relative frequency, the word's own, an even share, and a share for one
+unknown word that stands for all words no training document holds. How much
+each counts depends on how often the earlier word was seen; the weights of
+every such bucket are learned by expectation maximisation on a part of the
+training documents, with counts of the others.
+
+Words and pairs of words are all counted, by hash. The most frequent ones are
+looked up in tables of fixed size, all others by a join.
 """
 
 from __future__ import annotations
@@ -23,15 +21,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoppulse.session import shared_dir
+from shoppulse.session import new_work_dir, shared_dir
 
-#: Frequent words whose pairs are counted, with the class of all others.
-CLASSES = 1024
-#: Words whose counts every task holds: 12 bytes each.
+#: Words, and pairs of words, whose counts every task holds.
 TABLE_WORDS = 1 << 18
+TABLE_PAIRS = 1 << 16
 KEPT_WORDS = 700_000
 GROUP_CHARS = 4_000_000
 END = b"\0end"
+PAIR_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def is_held_out(doc_id: str = "doc_id", folds: int = 7, fold: int = 2) -> Column:
@@ -91,31 +89,72 @@ def count_words(texts: DataFrame) -> DataFrame:
     return rows.groupBy("word").agg(F.sum("fit").alias("fit"), F.sum("tune").alias("tune"))
 
 
-def count_pairs(texts: DataFrame, classes: np.ndarray) -> DataFrame:
-    """Tokens by the class of the word before and their own; the last class holds all words not listed."""
+def _pairs(words: Words, numbers: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """A hash for each token with the one before it."""
+    hashes = words.hashes.view(np.uint64)
+    return (hashes[before] * PAIR_FACTOR + hashes[numbers]).view(np.int64)
+
+
+def _before(words: Words, numbers: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The word before each token; a text starts after the end of another."""
+    before = np.roll(numbers, 1)
+    before[starts] = words.index[END]
+    return before
+
+
+def count_pairs(texts: DataFrame) -> DataFrame:
+    """pair (a hash of two neighbouring words) with its tokens in the fitting part (fit) and in the part for the weights (tune)."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, counts = Words(), np.zeros((2, CLASSES * CLASSES), np.int64)
+        words = Words()
         for batch in batches:
-            for tune in (0, 1):
-                for numbers, starts in words.groups(batch["text"][batch["tune"] == bool(tune)].tolist()):
-                    own = _lookup(classes, words.hashes)[numbers] % CLASSES
-                    counts[tune] += np.bincount(_before(own, starts, _end_class(classes)) * CLASSES + own, minlength=CLASSES * CLASSES)
-        used = np.flatnonzero(counts.any(axis=0))
-        yield pd.DataFrame({"pair": used, "fit": counts[0][used], "tune": counts[1][used]})
+            for tune in (False, True):
+                for numbers, starts in words.groups(batch["text"][batch["tune"] == tune].tolist()):
+                    pairs, n = np.unique(_pairs(words, numbers, _before(words, numbers, starts)), return_counts=True)
+                    none = np.zeros(len(n), np.int64)
+                    yield pd.DataFrame({"pair": pairs, "fit": none if tune else n, "tune": n if tune else none})
 
     return texts.mapInPandas(run, "pair long, fit long, tune long").groupBy("pair").agg(F.sum("fit").alias("fit"), F.sum("tune").alias("tune"))
 
 
-def _end_class(classes: np.ndarray) -> int:
-    return int(_lookup(classes, np.array([xxhash.xxh3_64_intdigest(END)], np.uint64).view(np.int64))[0]) % CLASSES
-
-
-def _before(own: np.ndarray, starts: np.ndarray, end: int) -> np.ndarray:
-    """The class before each token; a text starts after the end of another."""
-    before = np.roll(own, 1)
-    before[starts] = end
-    return before
+class WordCounts:
+    """Counts of words: a sorted table of frequent ones, and what is sent along with the texts for all others."""
+
+    def __init__(self, frequent: pd.DataFrame):
+        frequent = frequent.sort_values("word")
+        self.table = frequent["word"].to_numpy(np.int64)
+        self.counts = frequent[["fit", "tune"]].to_numpy(np.int64)
+
+    def add_others(self, texts: DataFrame, counts: DataFrame) -> DataFrame:
+        """texts with others: word, fit and tune, on end, of every counted word of the text that is not in the table."""
+
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            words = Words()
+            for batch in batches:
+                at = 0
+                for numbers, starts in words.groups(batch["text"].tolist()):
+                    keys = batch["key"].to_numpy()[at : at + len(starts)]
+                    at += len(starts)
+                    rare = (_lookup(self.table, words.hashes) < 0)[numbers]
+                    owner = np.repeat(keys, np.diff(np.append(starts, len(numbers))))
+                    yield pd.DataFrame({"key": owner[rare], "word": words.hashes[numbers[rare]]})
+
+        keyed = texts.withColumn("key", F.xxhash64("text"))
+        # Copies of a text share their list.
+        found = keyed.select("key", "text").mapInPandas(run, "key long, word long").distinct().join(counts, "word")
+        lists = found.groupBy("key").agg(F.flatten(F.collect_list(F.array("word", "fit", "tune"))).alias("others"))
+        return keyed.join(lists, "key", "left").drop("key")
+
+    def of(self, words: Words, others: pd.Series) -> np.ndarray:
+        """fit and tune of each of a worker's words; right for those in the texts that others came with."""
+        out = np.zeros((len(words.hashes), 2), np.int64)
+        sent = [np.asarray(o, np.int64) for o in others if o is not None]
+        rare = np.concatenate([np.empty(0, np.int64), *sent]).reshape(-1, 3)
+        rare = rare[np.unique(rare[:, 0], return_index=True)[1]]
+        for table, counts in ((self.table, self.counts), (rare[:, 0], rare[:, 1:])):
+            at = _lookup(table, words.hashes)
+            out[at >= 0] = counts[at[at >= 0]]
+        return out
 
 
 def mixture_weights(estimates: np.ndarray, counts: np.ndarray, buckets: np.ndarray, n_buckets: int, rounds: int = 40) -> np.ndarray:
@@ -131,17 +170,36 @@ def mixture_weights(estimates: np.ndarray, counts: np.ndarray, buckets: np.ndarr
     return weights
 
 
-def pair_model(fit: np.ndarray, tune: np.ndarray) -> np.ndarray:
-    """Probability of each class (columns) after each class (rows), from counts of pairs."""
-    context, own = fit.sum(axis=1), fit.sum(axis=0) / max(1, fit.sum())
-    buckets = np.log2(context + 1).astype(int)
-    pair = fit / np.maximum(context, 1)[:, None]
-    rows, columns = np.nonzero(tune)
-    estimates = np.column_stack([pair[rows, columns], own[columns], np.full(len(rows), 1 / len(fit))])
-    w = mixture_weights(estimates, tune[rows, columns], buckets[rows], buckets.max() + 1)[buckets]
-    # Contexts never seen have no pair estimate; its weight goes to the other two.
-    w[context == 0, 1] += w[context == 0, 0]
-    return w[:, :1] * pair + w[:, 1:2] * own + w[:, 2:] / len(fit)
+def learn_weights(tuned: DataFrame, pairs: DataFrame, word_counts: WordCounts, tokens: int, types: int) -> np.ndarray:
+    """Weights of the four estimates (columns) by the bucket of the earlier word (rows).
+
+    tuned has the texts of the part for the weights, with others; tokens and
+    types are those of the fitting part.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        words = Words()
+        for batch in batches:
+            for numbers, starts in words.groups(batch["text"].tolist()):
+                before, fit = _before(words, numbers, starts), word_counts.of(words, batch["others"])[:, 0]
+                found, first, n = np.unique(_pairs(words, numbers, before), return_index=True, return_counts=True)
+                yield pd.DataFrame({"pair": found, "before": fit[before[first]], "own": fit[numbers[first]], "n": n})
+
+    seen = tuned.select("text", "others").mapInPandas(run, "pair long, before long, own long, n long").groupBy("pair", "before", "own").agg(F.sum("n").alias("n"))
+    pair = F.coalesce(F.col("fit") / F.greatest("before", F.lit(1)), F.lit(0.0))
+    estimates = seen.join(pairs.select("pair", "fit"), "pair", "left").select(
+        F.floor(F.log2(F.col("before") + 1)).cast("int").alias("bucket"), pair.alias("pair"), (F.col("own") / max(1, tokens)).alias("own"), "n"
+    )
+    # Tokens whose estimates differ by less than a tenth are taken together, so that few rows are left.
+    near = [F.round(8 * F.log2(F.col(c) + 1e-30)).alias(f"{c}_step") for c in ("pair", "own")]
+    mean = [(F.sum(F.col(c) * F.col("n")) / F.sum("n")).alias(c) for c in ("pair", "own")]
+    cells = estimates.groupBy("bucket", *near).agg(*mean, F.sum("n").alias("n")).toPandas()
+    columns = np.column_stack([cells["pair"], cells["own"], np.full(len(cells), 1 / (types + 1)), cells["own"] == 0]).astype(float)
+    weights = mixture_weights(columns, cells["n"].to_numpy(float), cells["bucket"].to_numpy(np.int64), int(np.log2(tokens + 1)) + 2)
+    # Words never seen have no pairs; the weight of these goes to the word's own frequency.
+    weights[0, 1] += weights[0, 0]
+    weights[0, 0] = 0
+    return weights
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -152,64 +210,59 @@ def score_documents(docs: DataFrame) -> DataFrame:
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score and
     score. Documents of the held-out fold are scored but never counted.
     """
-    shared_dir(docs.sparkSession)
+    spark = docs.sparkSession
+    shared_dir(spark)
     texts = docs.select("doc_id", is_held_out().alias("held_out"), F.coalesce("text", F.lit("")).alias("text"))
-    learned = texts.where("not held_out").select("text", (F.pmod(F.xxhash64("doc_id"), F.lit(10)) == 0).alias("tune"))
+    tune = F.coalesce(F.pmod(F.xxhash64("doc_id"), F.lit(10)) == 0, F.lit(False))
+    learned = texts.where("not held_out").select("text", tune.alias("tune"))
     counts = count_words(learned).checkpoint()
-    totals = counts.agg(F.count("*").alias("types"), F.sum(F.expr("fit + tune")).alias("tokens")).first()
-    types, tokens = totals["types"], totals["tokens"] or 0
-
-    frequent = counts.orderBy(F.desc(F.expr("fit + tune")), "word").limit(TABLE_WORDS).toPandas()
-    top = frequent.sort_values(["fit", "word"], ascending=False)["word"].to_numpy(np.int64)[: CLASSES - 1]
-    classes = np.sort(top)
-    frequent = frequent.sort_values("word")
-    table, table_fit, table_all = (x.to_numpy(np.int64) for x in (frequent["word"], frequent["fit"], frequent["fit"] + frequent["tune"]))
-
-    pairs = count_pairs(learned, classes).toPandas()
-    matrix = np.zeros((2, CLASSES * CLASSES))
-    matrix[:, pairs["pair"].to_numpy(np.int64)] = pairs[["fit", "tune"]].to_numpy(float).T
-    log_pairs = np.log10(pair_model(*matrix.reshape(2, CLASSES, CLASSES))).astype(np.float32)
-
-    # Words outside the classes: how their held-out tokens spread over frequencies in the fitting part.
-    others = counts.where(~F.col("word").isin(top.tolist())) if len(top) else counts
-    spread = others.groupBy("fit").agg(F.count("*").alias("types"), F.sum("tune").alias("tune")).toPandas().astype(float)
-    rare_tokens, rare_types = max(1.0, (spread["fit"] * spread["types"]).sum()), float(spread["types"][spread["fit"] > 0].sum())
-    estimates = np.column_stack([spread["fit"] / rare_tokens, np.full(len(spread), 1 / (rare_types + 1)), spread["fit"] == 0])
-    by_count, even, unseen = mixture_weights(estimates, spread["tune"].to_numpy(), np.zeros(len(spread), int), 1)[0].tolist()
-    table_rare = np.log10(by_count * table_fit / rare_tokens + even / (rare_types + 1) + unseen * (table_fit == 0))
+    totals = counts.agg(F.count("*").alias("types"), F.count(F.when(F.col("fit") > 0, 1)).alias("fit_types"), F.sum("fit").alias("fit"), F.sum("tune").alias("tune")).first()
+    types, fit_tokens = totals["types"], totals["fit"] or 0
+    tokens = fit_tokens + (totals["tune"] or 0)
+    seen = F.col("fit") + F.col("tune")
+    word_counts = WordCounts(counts.orderBy(F.desc(seen), "word").limit(TABLE_WORDS).toPandas())
+
+    path = new_work_dir(spark, "word-pairs")
+    count_pairs(learned).write.parquet(path)
+    pairs = spark.read.schema("pair long, fit long, tune long").parquet(path)
+    frequent = pairs.select("pair", F.col("fit").alias("n")).orderBy(F.desc("n"), "pair").limit(TABLE_PAIRS).toPandas().sort_values("pair")
+    table, table_n = frequent["pair"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64)
+    weights = learn_weights(word_counts.add_others(learned.where("tune"), counts), pairs, word_counts, fit_tokens, totals["fit_types"])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, end = Words(), _end_class(classes)
+        words = Words()
         for batch in batches:
             parts = []
             for numbers, starts in words.groups(batch["text"].tolist()):
-                place, listed = _lookup(table, words.hashes)[numbers], _lookup(classes, words.hashes)[numbers]
-                own = listed % CLASSES
-                known = place >= 0
-                base = np.where(known, np.log10(table_all[place] + 1.0), 0) if len(table) else np.zeros(len(place))
-                score = log_pairs[_before(own, starts, end), own].astype(float)
-                score += np.where(known & (listed < 0), table_rare[place], 0) if len(table) else 0
+                fit, both = (c := word_counts.of(words, batch["others"]))[:, 0], c.sum(axis=1)
+                before, own, known = _before(words, numbers, starts), fit[numbers], both[numbers]
+                w = weights[np.log2(fit + 1).astype(int)][before]
+                share = w[:, 0] / np.maximum(fit[before], 1)
+                rest = w[:, 1] * own / max(1, fit_tokens) + w[:, 2] / (totals["fit_types"] + 1) + w[:, 3] * (own == 0)
+                pair = _pairs(words, numbers, before)
+                at = _lookup(table, pair)
+                n = np.where(at >= 0, table_n[at], 0) if len(table) else np.zeros(len(at))
+                # Pairs with a word never seen were not seen either.
+                settled = (at >= 0) | (own == 0) | (fit[before] == 0)
+                score = np.where(settled, np.log10(share * n + rest), 0)
                 ends = np.append(starts[1:], len(numbers))
+                open_ = [a + np.flatnonzero(~settled[a:b]) for a, b in zip(starts, ends)]
                 parts.append(pd.DataFrame({
-                    "n_tokens": ends - starts, "n_known": np.add.reduceat(known.astype(np.int64), starts),
-                    "base": np.add.reduceat(base, starts), "score": np.add.reduceat(score, starts),
-                    "others": [words.hashes[numbers[a:b][~known[a:b]]] for a, b in zip(starts, ends)],
+                    "n_tokens": ends - starts, "n_known": np.add.reduceat((known > 0).astype(np.int64), starts),
+                    "base": np.add.reduceat(np.log10(known + 1.0), starts), "score": np.add.reduceat(score, starts),
+                    "pair": [pair[o] for o in open_], "share": [share[o] for o in open_], "rest": [rest[o] for o in open_],
                 }))
             rows = pd.concat(parts, ignore_index=True)
             yield rows.assign(doc_id=batch["doc_id"].to_numpy(), held_out=batch["held_out"].to_numpy())
 
-    columns = "doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double, others array<long>"
+    columns = "doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double, pair array<long>, share array<float>, rest array<float>"
     # A checkpoint fixes the partitions, and with them the row numbers.
-    scored = texts.mapInPandas(run, columns).checkpoint().withColumn("row", F.monotonically_increasing_id())
-    seen = F.col("fit") + F.col("tune")
-    fit = F.coalesce("fit", F.lit(0))
-    rare = F.log10(by_count * fit / rare_tokens + even / (rare_types + 1) + F.when(fit == 0, unseen).otherwise(0.0))
-    found = scored.select("row", F.explode("others").alias("word")).join(counts, "word", "left").groupBy("row").agg(
-        F.count(F.when(seen > 0, 1)).alias("more_known"), F.sum(F.log10(F.coalesce(seen, F.lit(0)) + 1)).alias("more_base"), F.sum(rare).alias("more_score")
-    )
-    whole = scored.drop("others").join(found, "row", "left").fillna(0, ["more_known", "more_base", "more_score"])
-    return whole.select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.col("more_known")).alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + F.col("more_base") - F.col("n_tokens") * float(np.log10(tokens + types + 1))).alias("base_score"),
-        (F.col("score") + F.col("more_score")).alias("score"),
+    scored = word_counts.add_others(texts, counts).mapInPandas(run, columns).checkpoint().withColumn("row", F.monotonically_increasing_id())
+    asked = scored.select("row", F.explode(F.arrays_zip("pair", "share", "rest")).alias("p")).select("row", "p.*")
+    probability = F.col("share").cast("double") * F.coalesce("fit", F.lit(0)) + F.col("rest")
+    found = asked.join(pairs, "pair", "left").groupBy("row").agg(F.sum(F.log10(probability)).alias("more_score"))
+    return scored.drop("pair", "share", "rest").join(found, "row", "left").select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
+        (F.col("base") - F.col("n_tokens") * float(np.log10(tokens + types + 1))).alias("base_score"),
+        (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"),
     )

@@ -197,6 +197,22 @@ def test_language_model_beats_word_frequencies_on_held_out_texts(spark, monkeypa
     assert held_out.score.sum() > held_out.base_score.sum()
 
 
+def held_out_ids(count, start, held_out):
+    return [i for i in range(start, start + 20 * count) if (zlib.crc32(str(i).encode()) % 7 == 2) == held_out][:count]
+
+
+def test_language_model_knows_pairs_of_rare_words(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "TABLE_WORDS", 50)
+    monkeypatch.setattr(language_model, "TABLE_PAIRS", 50)
+    rng = random.Random(9)
+    # 1,500 made-up pairs, so 3,000 words, all about equally rare.
+    learned = [(i, " ".join(f"a{k} b{k}" for k in rng.choices(range(1500), k=40))) for i in held_out_ids(400, 0, False)]
+    good, bad = held_out_ids(2, 10_000, True)
+    rows = [*learned, (good, " ".join(f"a{k} b{k}" for k in range(100))), (bad, " ".join(f"a{k} b{k + 1}" for k in range(100)))]
+    got = {r.doc_id: r.score for r in language_model.score_documents(frame(spark, rows)).collect()}
+    assert got[good] > got[bad] + 100
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(8)
     clean = ["river", "stone", "window", "garden", "letter", "quiet", "morning", "paper", "table", "music"]
