@@ -5,7 +5,8 @@ pair's relative frequency, the word's own, an even share, and a share for one
 unknown word that stands for all words no training document holds. How much
 each counts depends on how often the earlier word was seen; the weights of
 every such bucket are learned by expectation maximisation on a part of the
-training documents, with counts of the others.
+training documents, with counts of the others. The scores then use the counts
+of all training documents.
 
 Words and pairs of words are all counted, by hash. The most frequent ones are
 looked up in tables of fixed size, all others by a join.
@@ -225,7 +226,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     path = new_work_dir(spark, "word-pairs")
     count_pairs(learned).write.parquet(path)
     pairs = spark.read.schema("pair long, fit long, tune long").parquet(path)
-    frequent = pairs.select("pair", F.col("fit").alias("n")).orderBy(F.desc("n"), "pair").limit(TABLE_PAIRS).toPandas().sort_values("pair")
+    frequent = pairs.select("pair", seen.alias("n")).orderBy(F.desc("n"), "pair").limit(TABLE_PAIRS).toPandas().sort_values("pair")
     table, table_n = frequent["pair"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64)
     weights = learn_weights(word_counts.add_others(learned.where("tune"), counts), pairs, word_counts, fit_tokens, totals["fit_types"])
 
@@ -235,21 +236,22 @@ def score_documents(docs: DataFrame) -> DataFrame:
             parts = []
             for numbers, starts in words.groups(batch["text"].tolist()):
                 fit, both = (c := word_counts.of(words, batch["others"]))[:, 0], c.sum(axis=1)
-                before, own, known = _before(words, numbers, starts), fit[numbers], both[numbers]
-                w = weights[np.log2(fit + 1).astype(int)][before]
-                share = w[:, 0] / np.maximum(fit[before], 1)
-                rest = w[:, 1] * own / max(1, fit_tokens) + w[:, 2] / (totals["fit_types"] + 1) + w[:, 3] * (own == 0)
+                before, own = _before(words, numbers, starts), both[numbers]
+                # A word keeps the bucket that its weights were learned in.
+                w = weights[np.log2(np.maximum(fit, both > 0) + 1).astype(int)][before]
+                share = w[:, 0] / np.maximum(both[before], 1)
+                rest = w[:, 1] * own / max(1, tokens) + w[:, 2] / (types + 1) + w[:, 3] * (own == 0)
                 pair = _pairs(words, numbers, before)
                 at = _lookup(table, pair)
                 n = np.where(at >= 0, table_n[at], 0) if len(table) else np.zeros(len(at))
                 # Pairs with a word never seen were not seen either.
-                settled = (at >= 0) | (own == 0) | (fit[before] == 0)
+                settled = (at >= 0) | (own == 0) | (both[before] == 0)
                 score = np.where(settled, np.log10(share * n + rest), 0)
                 ends = np.append(starts[1:], len(numbers))
                 open_ = [a + np.flatnonzero(~settled[a:b]) for a, b in zip(starts, ends)]
                 parts.append(pd.DataFrame({
-                    "n_tokens": ends - starts, "n_known": np.add.reduceat((known > 0).astype(np.int64), starts),
-                    "base": np.add.reduceat(np.log10(known + 1.0), starts), "score": np.add.reduceat(score, starts),
+                    "n_tokens": ends - starts, "n_known": np.add.reduceat((own > 0).astype(np.int64), starts),
+                    "base": np.add.reduceat(np.log10(own + 1.0), starts), "score": np.add.reduceat(score, starts),
                     "pair": [pair[o] for o in open_], "share": [share[o] for o in open_], "rest": [rest[o] for o in open_],
                 }))
             rows = pd.concat(parts, ignore_index=True)
@@ -259,7 +261,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     # A checkpoint fixes the partitions, and with them the row numbers.
     scored = word_counts.add_others(texts, counts).mapInPandas(run, columns).checkpoint().withColumn("row", F.monotonically_increasing_id())
     asked = scored.select("row", F.explode(F.arrays_zip("pair", "share", "rest")).alias("p")).select("row", "p.*")
-    probability = F.col("share").cast("double") * F.coalesce("fit", F.lit(0)) + F.col("rest")
+    probability = F.col("share").cast("double") * F.coalesce(seen, F.lit(0)) + F.col("rest")
     found = asked.join(pairs, "pair", "left").groupBy("row").agg(F.sum(F.log10(probability)).alias("more_score"))
     return scored.drop("pair", "share", "rest").join(found, "row", "left").select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),

@@ -213,6 +213,15 @@ def test_language_model_knows_pairs_of_rare_words(spark, monkeypatch):
     assert got[good] > got[bad] + 100
 
 
+def test_language_model_probabilities_sum_to_one_at_most(spark):
+    # Every training text is a word of its own, so some words stand only in the part that the weights are learned from.
+    learned = [(i, f"w{i}") for i in held_out_ids(300, 0, False)]
+    asked = held_out_ids(301, 10_000, True)
+    rows = [*learned, *zip(asked, [*(t for _, t in learned), "unknown"])]
+    got = {r.doc_id: r.score for r in language_model.score_documents(frame(spark, rows)).collect()}
+    assert sum(10 ** got[i] for i in asked) <= 1
+
+
 def test_toxicity_on_held_out_texts(spark):
     rng = random.Random(8)
     clean = ["river", "stone", "window", "garden", "letter", "quiet", "morning", "paper", "table", "music"]
