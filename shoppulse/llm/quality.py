@@ -8,6 +8,8 @@ and documents that consist of little else are rejected.
 Copies of one document must not make its own lines look like templates. So
 documents are told apart by the least hash among their five-word windows,
 which copies share even after small edits, and unrelated documents do not.
+For each line only windows outside it count: a long template would otherwise
+make all documents that hold it look like copies.
 
 Everything runs on DataFrame functions.
 """
@@ -58,17 +60,46 @@ def _repeated_words(windows: Column) -> Column:
     return F.when(F.size(F.array_distinct(windows)) < F.size(windows), count).otherwise(0)
 
 
+def _rests(windows: Column, words: Column, lines: Column) -> Column:
+    """line and rest for the few lines that touch the window with the least hash.
+
+    rest is the least hash among all other windows; if there are none, the
+    hash of the words outside the line.
+    """
+    zero = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<line:bigint,start:int,end:int>>").alias("hits"))
+
+    def touching(least: Column) -> Column:
+        def step(state: Column, line: Column) -> Column:
+            end = state["at"] + line["words"]
+            hit = F.struct(line["line"].alias("line"), state["at"].alias("start"), end.alias("end"))
+            touches = (state["at"] < least + WINDOW_WORDS) & (least < end)
+            return F.struct(end.alias("at"), F.when(touches, F.array_append(state["hits"], hit)).otherwise(state["hits"]).alias("hits"))
+
+        return F.aggregate(lines, zero, step, lambda state: state["hits"])
+
+    def rest(hit: Column) -> Column:
+        first = F.greatest(hit["start"] - (WINDOW_WORDS - 1), F.lit(0))
+        inside = F.slice(windows, first + 1, F.greatest(hit["end"] - first, F.lit(0)))
+        others = F.concat(F.slice(words, F.lit(1), hit["start"]), F.slice(words, hit["end"] + 1, F.size(words)))
+        return F.struct(hit["line"].alias("line"), F.coalesce(F.array_min(F.array_except(windows, inside)), F.xxhash64(others)).alias("rest"))
+
+    return F.transform(_with(F.array_position(windows, F.array_min(windows)) - 1, touching), rest)
+
+
 def with_measures(docs: DataFrame) -> DataFrame:
-    """Adds n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and identity to docs.
+    """Adds n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, identity and rests to docs.
 
     identity is the least hash of the text's windows (shorter texts: of the
-    whole text). Needs a column text without nulls.
+    whole text); rests has what takes its place for the lines that it lies in.
+    Needs a column text without nulls, and lines with hash (line) and words.
     """
     words = F.array_remove(F.split("text", "[ \\t\\n\\x0B\\f\\r]+"), "")
     window = lambda all_: lambda h, i: F.xxhash64(h, *(F.get(all_, i + k) for k in range(1, WINDOW_WORDS)))
     whole = lambda hashes: F.slice(hashes, F.lit(1), F.greatest(F.size(hashes) - (WINDOW_WORDS - 1), F.lit(0)))
-    from_windows = lambda v: F.struct(_repeated_words(v).alias("repeats"), F.array_min(v).alias("least"))
-    from_hashes = lambda hashes: _with(F.transform(whole(hashes), window(hashes)), from_windows)
+    from_windows = lambda hashes: lambda v: F.struct(
+        _repeated_words(v).alias("repeats"), F.array_min(v).alias("least"), _rests(v, hashes, F.col("lines")).alias("rests")
+    )
+    from_hashes = lambda hashes: _with(F.transform(whole(hashes), window(hashes)), from_windows(hashes))
     from_words = lambda w: F.struct(
         F.size(w).alias("n"), F.char_length(F.array_join(w, "")).alias("chars"), _with(F.transform(w, lambda x: F.xxhash64(x)), from_hashes).alias("windows")
     )
@@ -81,6 +112,7 @@ def with_measures(docs: DataFrame) -> DataFrame:
         _with(_lines(F.col("text")), lambda lines: F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
         F.col("_words.windows.repeats").cast("long").alias("n_repeat_words"),
         F.coalesce("_words.windows.least", F.xxhash64("text")).alias("identity"),
+        F.col("_words.windows.rests").alias("rests"),
     )
 
 
@@ -94,11 +126,13 @@ def fails_base_rules() -> Column:
 
 
 def template_lines(measured: DataFrame, least_documents: int, host_share: float) -> DataFrame:
-    """host and line (a hash) of every template line, from documents with host, identity and lines."""
-    lines = measured.select("host", "identity", F.explode("lines.line").alias("line"))
+    """host and line (a hash) of every template line, from documents with host, identity, rests and lines."""
+    lines = measured.select("host", "identity", "rests", F.explode("lines.line").alias("line"))
+    rest = F.get(F.filter("rests", lambda r: r["line"] == F.col("line")), 0)["rest"]
+    lines = lines.select("host", "line", F.coalesce(rest, "identity").alias("identity"))
     # Two steps, so that a line that all documents share is counted by many tasks.
     counts = lines.distinct().groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") >= least_documents)
-    hosts = measured.select("host", "identity").distinct().groupBy("host").agg(F.count("*").alias("all"))
+    hosts = measured.select("host", "identity", F.get("rests.rest", 0).alias("rest")).distinct().groupBy("host").agg(F.count("*").alias("all"))
     return counts.join(hosts, "host").where(F.col("n") > F.col("all") * host_share).select("host", "line")
 
 
@@ -122,13 +156,13 @@ def judge_documents(
     n_words = lambda line: F.size(F.array_remove(F.split(line, "[ \\t\\n\\x0B\\f\\r]+"), ""))
     lines = F.transform(_lines(F.col("text")), lambda line: F.struct(line_hash(line).alias("line"), n_words(line).alias("words")))
     # The texts are read once; all that follows works on measures and line hashes.
-    measured = with_measures(texts).withColumn("lines", lines).drop("text").checkpoint()
+    measured = with_measures(texts.withColumn("lines", lines)).drop("text").checkpoint()
     # The checkpoint fixes the partitions, and with them the row numbers.
     measured = measured.withColumn("row", F.monotonically_increasing_id())
     templates = template_lines(measured, least_documents, host_share)
     held = measured.select("row", "host", F.explode("lines").alias("l")).select("row", "host", "l.*").join(templates, ["host", "line"])
     removed = held.groupBy("row").agg(F.sum("words").alias("n_removed_words"), F.collect_set("line").alias("template_lines"))
-    judged = measured.drop("identity", "lines").join(removed, "row", "left").drop("row").withColumn("base_failed", fails_base_rules())
+    judged = measured.drop("identity", "rests", "lines").join(removed, "row", "left").drop("row").withColumn("base_failed", fails_base_rules())
     lost = F.coalesce("n_removed_words", F.lit(0)).cast("long")
     return judged.withColumn("n_removed_words", lost).withColumn("kept", ~F.col("base_failed") & (lost <= F.col("n_words") * most_removed))
 

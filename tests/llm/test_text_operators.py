@@ -112,6 +112,16 @@ def test_template_lines_go_but_copies_stay(spark):
     assert 200 not in kept
 
 
+def test_long_templates_do_not_make_their_holders_copies(spark):
+    rng = random.Random(3)
+    words = lambda n: " ".join(str(rng.random()).replace(".", "x") for _ in range(n))
+    licence = words(120)
+    rows = [(i, licence + "\n" + words(6)) for i in range(40)] + [(100 + i, words(30)) for i in range(40)]
+    got = {r.doc_id: r for r in quality.judge_documents(frame(spark, rows)).collect()}
+    assert all(got[i].n_removed_words == 120 and not got[i].kept for i in range(40))
+    assert all(got[100 + i].kept for i in range(40))
+
+
 def test_repeated_rows_are_cleaned_once_each(spark):
     body = lambda i: "Home page of the town\n" + " ".join(chr(97 + i % 26) * (i // 26 + 1) + chr(97 + k) for k in range(9))
     rows = [(i, body(i)) for i in range(30)] + [(1, body(1)), (1, body(2)), (None, body(3)), (None, body(3))]
