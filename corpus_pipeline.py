@@ -21,6 +21,11 @@ def _with_length(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else docs
 
 
+def _with_row(docs: DataFrame) -> DataFrame:
+    """Adds _row, which only rows with equal doc_id and text share; ids may be missing or repeated."""
+    return docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove template lines, and documents of poor quality."""
     return _with_length(quality.clean_documents(docs))
@@ -33,15 +38,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of every group of near duplicates, keep the document with the smallest doc_id, once."""
-    firsts = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Of every group of near duplicates, keep the document with the smallest doc_id, once; one without id only if none has any."""
+    rows = _with_row(docs)
+    groups = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    firsts = rows.select("_row", "doc_id").join(groups.distinct(), "_row").groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
+    return rows.join(firsts, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages of 400 bytes and more that stand in several places."""
-    left = repeats.remove_repeats(docs).select("doc_id", repeats.as_text("data").alias("text"))
-    return _with_length(docs.drop("text").join(left, "doc_id")).select(*docs.columns)
+    rows = _with_row(docs)
+    left = repeats.remove_repeats(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), repeats.as_text("data").alias("text"))
+    return _with_length(rows.drop("text").join(left.dropDuplicates(["_row"]), "_row")).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -252,6 +252,19 @@ def test_toxicity_on_held_out_texts(spark):
     assert got[1001].score > got[1].score
 
 
+def test_stages_keep_rows_with_missing_and_repeated_ids(spark):
+    import corpus_pipeline
+
+    rng = random.Random(12)
+    text = lambda: " ".join(str(rng.random()) for _ in range(40))
+    a, b, c, d = (text() for _ in range(4))
+    docs = frame(spark, [(None, a), (None, b), (1, c), (1, d), (2, c), (None, d), (1, d)])
+    want = sorted([("None", a), ("None", b), ("1", c), ("1", d)])
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.drop_repeats):
+        docs = stage(spark, docs, "")
+        assert sorted((str(r.doc_id), r.text) for r in docs.collect()) == want
+
+
 def test_pages_lose_templates_and_markup(spark):
     page = lambda i: (
         f"<html><head><title>t</title></head><body><nav>Menu</nav><div><p>Sign up today</p></div>"
