@@ -101,9 +101,16 @@ class Model:
 
 
 def text_words(text: str) -> set[str]:
-    """Distinct words of a text in lower case, and words spelled out letter by letter."""
+    """Distinct words of a text in lower case, and words spelled out letter by letter.
+
+    Longer runs, as in scripts without spaces, come as overlapping windows.
+    """
     lower = text.lower()
-    return set(lower.split()).union(re.sub(r"[\W_]", "", s) for s in SPELLED_OUT.findall(lower))
+    words = set(lower.split()).union(re.sub(r"[\W_]", "", s) for s in SPELLED_OUT.findall(lower))
+    for run in [w for w in words if len(w) > LONGEST_WORD]:
+        words.remove(run)
+        words.update(run[at : at + LONGEST_WORD] for at in range(0, len(run) - LONGEST_WORD // 2, LONGEST_WORD // 2))
+    return words
 
 
 class WordMargins:

@@ -252,6 +252,15 @@ def test_toxicity_on_held_out_texts(spark):
     assert got[1001].score > got[1].score
 
 
+def test_insults_late_in_long_runs_count(spark):
+    # Stand-ins for insults, and runs without spaces.
+    model = toxicity.fit_words(["grubwort", "snotling"], [5, 5], ["river", "stone", "window", "garden"], 6)
+    run = "riverstonewindowgarden" * 3
+    texts = [run, run + "grubwort", "grubwort" + run]
+    clean, late, early = (m for m, _ in toxicity.WordMargins(model).worst(texts))
+    assert late > clean and early > clean
+
+
 def test_stages_keep_rows_with_missing_and_repeated_ids(spark):
     import corpus_pipeline
 
