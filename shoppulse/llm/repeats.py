@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse.session import shared_dir
@@ -241,8 +241,9 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
 
     # Too many surroundings for one task: look for every string at its distance from the anchor.
     listed = fetched.where(F.col("kinds") > MOST_SORTED).mapInPandas(strings, "string long, whole long, start int")
-    same = Window.partitionBy("string")
-    shared = listed.select("*", (F.min("whole").over(same) < F.max("whole").over(same)).alias("shared")).where("shared")
+    # The counts are combined before the shuffle, so a string that very many surroundings share is no burden for one task.
+    several = listed.groupBy("string").agg(F.min("whole").alias("least"), F.max("whole").alias("most")).where("least < most")
+    shared = listed.join(several, "string", "left_semi")
     many = shared.select("whole", "start", (F.col("start") + length).alias("end"))
     # All spans around an anchor hold it, so together they are one.
     covered = equal.unionByName(few).unionByName(many).groupBy("whole").agg(F.min("start").alias("start"), F.max("end").alias("end"))
