@@ -3,8 +3,10 @@
 Menus, notices and adverts repeat on many pages of a site. Every element is
 hashed with all that it holds, the pages of each host that hold the same
 element are counted in Spark, and elements that recur on many of them are
-deleted. Elements that say what they are (navigation, forms, scripts) go in
-any case, also on hosts with few pages.
+deleted. Adverts rotate, so each may stand on a small share of the pages;
+passages of text, which articles may have in common, must recur on far more.
+Elements that say what they are (navigation, forms, scripts) go in any case,
+also on hosts with few pages.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ ASIDE = RAW | set("head nav footer aside form template svg math button select di
 #: Elements that hold the article itself; they are no templates.
 FRAME = set("html body main article".split())
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+#: Elements that hold a passage of an article: paragraphs, headings, list items and cells.
+PASSAGE = set("p h1 h2 h3 h4 h5 h6 li dt dd tr td th caption figcaption pre blockquote".split())
 #: Words in class, id or role that mark what surrounds an article.
 SURROUNDING = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert(?:s|isement|ising)?|sponsor(?:ed)?|promo|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|"
@@ -52,7 +56,7 @@ class _Element:
 def read_page(html: str, templates: frozenset = frozenset()) -> tuple[str, set[int]]:
     """The main text of a page, and the hashes of the elements with text that could be templates.
 
-    What goes in any case is not among them.
+    What goes in any case is not among them. The lowest bit of a hash tells passages.
 
     Elements whose hash is among templates are left out. The text is that of
     the page's articles, or of the whole page if it has none; blocks and runs
@@ -65,7 +69,7 @@ def read_page(html: str, templates: frozenset = frozenset()) -> tuple[str, set[i
         for _ in range(count):
             e = stack.pop()
             parent = stack[-1]
-            number = xxhash.xxh3_64_intdigest("\x00".join(e.shape).encode("utf-8", "replace")) >> 1
+            number = xxhash.xxh3_64_intdigest("\x00".join(e.shape).encode("utf-8", "replace")) >> 2 << 1 | (e.tag in PASSAGE)
             parent.shape.append(str(number))
             if len(e.shape) > 1 and not e.hidden and e.tag not in FRAME | INLINE:
                 hashes.add(number)
@@ -124,13 +128,14 @@ def host_of(url: str | None) -> str:
         return ""
 
 
-def extract_pages(pages: DataFrame, least_pages: int = 5, host_share: float = 0.3) -> DataFrame:
+def extract_pages(pages: DataFrame, least_pages: int = 5, host_share: float = 0.01, passage_share: float = 0.3) -> DataFrame:
     """page_id, url, text and n_chars of every page.
 
     pages has page_id, url and html (null: empty); other columns are not
     read. An element is a template if at least least_pages different pages of
-    the host hold it, and more than host_share of them. Pages with the same
-    main text count once, so that copies of an article don't delete it.
+    the host hold it, and more than host_share of them (passages:
+    passage_share). Pages with the same main text count once, so that copies
+    of an article don't delete it.
     """
     shared_dir(pages.sparkSession)
     page = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
@@ -147,7 +152,8 @@ def extract_pages(pages: DataFrame, least_pages: int = 5, host_share: float = 0.
     held = surveyed.select("page_id", "host", "main", F.explode("elements").alias("element"))
     counts = held.select("host", "main", "element").distinct().groupBy("host", "element").agg(F.count("*").alias("n"))
     hosts = surveyed.select("host", "main").distinct().groupBy("host").agg(F.count("*").alias("all"))
-    recurring = counts.where(F.col("n") >= least_pages).join(hosts, "host").where(F.col("n") > F.col("all") * host_share)
+    share = F.when(F.col("element") % 2 == 1, passage_share).otherwise(host_share)
+    recurring = counts.where(F.col("n") >= least_pages).join(hosts, "host").where(F.col("n") > F.col("all") * share)
     templates = held.join(recurring.select("host", "element"), ["host", "element"]).groupBy("page_id").agg(F.collect_set("element").alias("templates"))
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

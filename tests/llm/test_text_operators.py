@@ -274,6 +274,16 @@ def test_stages_keep_rows_with_missing_and_repeated_ids(spark):
         assert sorted((str(r.doc_id), r.text) for r in docs.collect()) == want
 
 
+def test_unmarked_adverts_that_rotate_go(spark):
+    # Made-up pages with one of eight adverts each; a heading that articles have in common stays.
+    page = lambda i: f"<article>{'' if i % 5 else '<h2>Summary</h2>'}<p>Story {i}</p><div>Offer {'abcdefgh'[i % 8]}: buy now</div><p>End {i}</p></article>"
+    plain = lambda i: f"<body><p>Story {i}</p><div><b>Offer</b> {'abcdefgh'[i % 8]}</div></body>"
+    rows = [(i, f"http://a.example/{i}", page(i)) for i in range(100)] + [(100 + i, f"http://b.example/{i}", plain(i)) for i in range(100)]
+    got = {r.page_id: r.text for r in pages.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[1] == "Story 1 End 1" and got[5] == "Summary Story 5 End 5"
+    assert not any("Offer" in t for t in got.values())
+
+
 def test_pages_lose_templates_and_markup(spark):
     page = lambda i: (
         f"<html><head><title>t</title></head><body><nav>Menu</nav><div><p>Sign up today</p></div>"
