@@ -42,6 +42,33 @@ def spaced_pieces(text: str) -> list:
     return parts
 
 
+_RARE_SPACE = re.compile(r"[^\S\n ]")
+# Four control characters are white space for Python, but not for tokenizers.
+_LAST_SPACE = re.compile(r"(?=[^\S\x1c-\x1f][\S\x1c-\x1f])")
+
+
+def line_pieces(text: str) -> list:
+    """Pieces for tokenizers that keep a white space character with the word behind it.
+
+    Cuts in front of every white space character that a word follows. See
+    piece_text for what a piece stands for.
+    """
+    # Line ends take the place of the space that split removes.
+    runs = ("  ", " \n", "\n\n\n", "\n\n ")
+    if not any(r in text for r in runs) and not text.endswith(("\n\n", "\n ")) and not _RARE_SPACE.search(text):
+        parts = text.replace("\n", " \n").split(" ")
+        parts[0] = (parts[0],)
+        return parts
+    return [p[1:] if p[:1] == " " and p[1:2] != "\n" else (p,) for p in _LAST_SPACE.split(text)]
+
+
+def piece_text(piece) -> str:
+    """The text of a piece: tuples and pieces with a leading line end as they are, others with one space before them."""
+    if piece.__class__ is tuple:
+        return piece[0]
+    return piece if piece[:1] == "\n" else " " + piece
+
+
 class PieceEncoder:
     """Encodes texts through a memory of the pieces seen so far."""
 

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoppulse.llm import bpe, language_model, packing, pages, phrases, quality, repeats, simhash, token_files, toxicity
+from shoppulse.llm import bpe, filter_audit, language_model, merge_replay, packing, pages, phrases, quality, repeats, simhash, spelling, token_files, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -75,3 +75,18 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page."""
     return pages.extract_pages(_table(spark, tables_dir, "pages"))
+
+
+def byte_encoded_documents(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of every document's byte-level token ids and of the bytes they decode to."""
+    return merge_replay.token_digests(_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_multi_50k.tiktoken", tokenizers))
+
+
+def spelling_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frequent words with the form of which each is a variant. Every 199th run loses a letter first."""
+    return spelling.spelling_variants(_table(spark, tables_dir, "documents"), drop_every=199)
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five document filters remove from each source, in every order."""
+    return filter_audit.audit_filters(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
