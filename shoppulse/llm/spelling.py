@@ -36,7 +36,7 @@ COUNTED = 500_000
 COMPARED = 8_000_000
 
 
-def dropped_letter(doc_id: str | None, word: bytes, start: int, every: int) -> int:
+def dropped_letter(word: bytes, start: int, every: int) -> int:
     """Place of the letter that a run of a document loses, or -1. start is the checksum of '<doc_id>:'."""
     h = crc32(word if word.isascii() else word.decode("latin-1").encode(), start)
     return -1 if h % every else h % len(word)
@@ -63,7 +63,7 @@ def count_words(docs: DataFrame, drop_every: int | None = None) -> DataFrame:
                 if drop_every:
                     start = crc32(f"{doc_id}:".encode())
                     for w in set(words):
-                        at = dropped_letter(doc_id, w, start, drop_every)
+                        at = dropped_letter(w, start, drop_every)
                         if at >= 0:
                             n = words.count(w)
                             counts[w] -= n

@@ -51,6 +51,35 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if it does not exist."""
+    fs, p = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole text of a small file."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file that readers see whole or not at all."""
+    fs, p = _fs(spark, path)
+    _, hidden = _fs(spark, f"{path.rsplit('/', 1)[0]}/.{uuid.uuid4().hex}")
+    stream = fs.create(hidden)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if not fs.rename(hidden, p):
+        raise RuntimeError(f"{path} exists or cannot be written")
+
+
 def remove_own_dir(spark: SparkSession, path: str) -> None:
     """Delete a staging folder that this run created itself."""
     fs, p = _fs(spark, path)
