@@ -71,11 +71,11 @@ def clean_orders(order_info: DataFrame, columns=()) -> DataFrame:
     )
 
 
-def order_rows(order_info: DataFrame) -> DataFrame:
+def order_rows(order_info: DataFrame, *more: str) -> DataFrame:
     """Messages shaped as stored order rows: phone masked, amount decimal, date and hour.
 
     Call on messages that passed is_clean_message; msg_offset is kept so that
-    a later merge can let the highest offset win.
+    a later merge can let the highest offset win. more names columns to keep.
     """
     out = []
     for c in ORDER_FIELDS:
@@ -90,6 +90,7 @@ def order_rows(order_info: DataFrame) -> DataFrame:
         F.substring("create_time", 1, 10).alias("create_date"),
         F.substring("create_time", 12, 2).alias("create_hour"),
         "msg_offset",
+        *more,
     )
 
 

@@ -97,7 +97,14 @@ PROVINCE = T.StructType(
     [T.StructField("id", L, True)] + _fields(["name", "region_id", "area_code", "iso_code"])
 )
 
+# Actions with the position on the topic and the time at which it delivered them.
+ACTION_ARRIVALS = T.StructType(
+    [T.StructField("arrival_id", L, True), T.StructField("arrived_ts", T.TimestampType(), True), *APP_ACTIONS.fields]
+)
+
 TABLES = {
+    "action_arrivals": ACTION_ARRIVALS,
+    "order_changes": CHANGE_FEED,
     "app_starts": APP_STARTS,
     "app_actions": APP_ACTIONS,
     "log_lines": LOG_LINES,

@@ -11,13 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoppulse.operators.ingest import archive_first_starts, parsed_lines
-from shoppulse.sources.sinks import overwrite_partitions
-from shoppulse.streaming.dau import read_dau_table
+from shoppulse.streaming.dau import dau_table, read_dau_table
 
 
 def backfill_dau(spark: SparkSession, log_lines: DataFrame, table: str) -> DataFrame:
     """Overwrite the archive's days in the DAU table and return the table."""
-    rows = archive_first_starts(parsed_lines(log_lines))
-    ordered = rows.select(*[c for c in rows.columns if c != "log_date"], "log_date")
-    overwrite_partitions(spark, ordered, table, "log_date", staged=False)
+    stored = dau_table(spark, table)
+    stored.replace(archive_first_starts(parsed_lines(log_lines)).select(*stored.names))
     return read_dau_table(spark, table)

@@ -6,7 +6,7 @@ import math
 
 import duckdb
 
-TABLES = ["app_starts", "app_actions", "log_lines", "change_feed", "order_info", "order_detail", "user_info", "sku_info", "province"]
+TABLES = ["app_starts", "app_actions", "log_lines", "change_feed", "order_info", "order_detail", "user_info", "sku_info", "province", "action_arrivals", "order_changes"]
 
 
 def duck(tables_dir: str):

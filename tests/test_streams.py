@@ -157,7 +157,7 @@ def test_backfill_overwrites_only_archived_days(spark, scratch_dir):
         "log_hour string, mid string, uid string, os string, appid string, area string, ch string, "
         "log_type string, vs string, ts long, log_date string",
     )
-    planted.write.partitionBy("log_date").parquet(table)
+    dau.dau_table(spark, table).append(planted)
     lines = spark.read.parquet(os.path.join(tables_dir(SCALE), "log_lines.parquet"))
     first = spark_rows(backfill_dau(spark, lines, table))
     again = spark_rows(backfill_dau(spark, lines, table))
