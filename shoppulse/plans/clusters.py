@@ -22,5 +22,5 @@ def coupon_abuse_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
     from shoppulse.operators.graph import abuse_rings
 
     actions = read_table(spark, tables_dir, "app_actions", ["mid", "uid", "evid", "itemid", "ts"])
-    stored = L.throttle(L.alert_windows(L.window_profiles(L.panes(actions))))
-    return abuse_rings(account_device_clusters(spark, tables_dir), stored)
+    hits = L.latest_per_minute(L.breaking_windows(L.panes(actions)))
+    return abuse_rings(account_device_clusters(spark, tables_dir), hits)
