@@ -128,3 +128,23 @@ def busiest_device_share(actions: DataFrame) -> DataFrame:
         F.col("n").alias("top_actions"),
         (F.col("n") / F.col("actions")).cast("double").alias("top_share"),
     )
+
+
+def purchase_funnel(actions: DataFrame, clean: DataFrame) -> DataFrame:
+    """Per day: accounts that were active, viewed an item, then filled the cart, and ordered that day.
+
+    clean has clean orders with user_id and create_date.
+    """
+    seen = actions.groupBy(epoch_ms_to_date("ts").alias("day"), "uid").agg(
+        F.min(F.when(F.col("evid") == "clickItem", F.col("ts"))).alias("viewed"),
+        F.max(F.when(F.col("evid") == "addCart", F.col("ts"))).alias("carted"),
+    )
+    bought = clean.select(F.col("create_date").alias("day"), F.trim("user_id").alias("uid"), F.lit(True).alias("ordered")).distinct()
+    # The last time an item went into the cart tells whether any did so after the first view.
+    carted = F.col("carted") >= F.col("viewed")
+    return seen.join(bought, ["day", "uid"], "left").groupBy("day").agg(
+        F.count("uid").alias("active"),
+        F.count(F.when(F.col("uid").isNotNull(), F.col("viewed"))).alias("viewed"),
+        F.count(F.when(F.col("uid").isNotNull() & carted, True)).alias("carted"),
+        F.count(F.when(carted, F.col("ordered"))).alias("ordered"),
+    )

@@ -23,6 +23,8 @@ from shoppulse.schemas import ORDER_FIELDS
 from shoppulse.sources.sinks import keep_one_per_key
 
 SUM_TYPE = "decimal(38,2)"
+#: Order status of a cancelled order.
+CANCELLED = "1003"
 
 
 def has_key(df_id) -> F.Column:
@@ -34,6 +36,56 @@ def is_clean_message(order_info: DataFrame) -> F.Column:
     return has_key("id") & is_datetime_text("create_time")
 
 
+def current_changes(feed: DataFrame, database: str = "shopdb", table: str = "order_info") -> DataFrame:
+    """Changed order rows of a change feed: feed_id, place in the entry, event_type, exec_ts, id and order_status. An entry delivered twice counts once."""
+    wanted = (F.col("entry_type") == "ROWDATA") & (F.col("db_name") == database) & (F.col("table_name") == table)
+    wanted &= F.col("event_type").isin("UPDATE", "DELETE")
+    rows = feed.where(wanted).select("feed_id", "event_type", "exec_ts", F.posexplode("row_data").alias("place", "row"))
+    row = F.col("row")
+    changes = rows.select("feed_id", "place", "event_type", "exec_ts", row["id"].alias("id"), row["order_status"].alias("order_status"))
+    return changes.dropDuplicates(["feed_id", "place"])
+
+
+def net_amount_by_day(messages: DataFrame, feed: DataFrame) -> DataFrame:
+    """Per creation day: orders, those cancelled or deleted at any time, and revenue with and without them."""
+    said = messages.where(F.col("order_status") == CANCELLED).select("id")
+    changed = current_changes(feed).where((F.col("event_type") == "DELETE") | (F.col("order_status") == CANCELLED)).select("id")
+    cancelled = said.union(changed).distinct().withColumn("cancelled", F.lit(True))
+    orders = clean_orders(messages).join(cancelled, "id", "left")
+    lost, zero = F.col("cancelled").isNotNull(), F.lit(0)
+    return orders.groupBy("create_date").agg(
+        F.count("*").alias("orders"), F.count("cancelled").alias("cancelled_orders"),
+        F.coalesce(F.sum("amount"), zero).cast(SUM_TYPE).alias("gross_amount"),
+        F.coalesce(F.sum(F.when(~lost, F.col("amount"))), zero).cast(SUM_TYPE).alias("net_amount"),
+    )
+
+
+def status_history(messages: DataFrame, feed: DataFrame) -> DataFrame:
+    """Every status of every order, from when until when.
+
+    An order starts with the status of its first message. Changes without a
+    status are left out; a deleted order has no status until it is changed
+    again.
+    """
+    valid = messages.where(is_clean_message(messages)).select("id", "msg_offset", "create_time", "order_status")
+    created = F.timestamp_millis(datetime_text_to_epoch_ms("create_time"))
+    first = keep_one_per_key(valid, ["id"], ["msg_offset"]).select(
+        "id", F.lit(None).cast("long").alias("feed_id"), F.lit(0).alias("place"), "order_status", created.alias("valid_from"), F.lit(True).alias("known")
+    )
+    changes = current_changes(feed).where((F.col("event_type") == "DELETE") | F.col("order_status").isNotNull()).select(
+        "id", "feed_id", "place", F.when(F.col("event_type") == "UPDATE", F.col("order_status")).alias("order_status"),
+        F.col("exec_ts").alias("valid_from"), F.lit(False).alias("known"),
+    )
+    # Changes to orders without a message go before the histories are sorted.
+    events = first.unionByName(changes.join(first.select("id"), "id", "left_semi"))
+    history = Window.partitionBy("id").orderBy(F.col("feed_id").asc_nulls_first(), "place")
+    turns = events.withColumn("before", F.lag("order_status").over(history)).where(
+        F.col("known") | ~F.col("order_status").eqNullSafe(F.col("before"))
+    ).withColumn("valid_to", F.lead("valid_from").over(history))
+    periods = turns.where(F.col("order_status").isNotNull())
+    return periods.select("id", F.row_number().over(history).cast("long").alias("version"), "order_status", "valid_from", "valid_to")
+
+
 def parse_order(order_info: DataFrame) -> DataFrame:
     """Each message's amount as a decimal; quoted numbers are never lost."""
     amount = parse_amount("total_amount")

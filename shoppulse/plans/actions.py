@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoppulse.operators import actions as X
+from shoppulse.operators.orders import clean_orders
 from shoppulse.sources.tables import read_table
 
 
@@ -40,3 +41,9 @@ def device_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hot_device_share_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day, the busiest device and its share of all actions."""
     return X.busiest_device_share(_actions(spark, tables_dir, "mid", "ts"))
+
+
+def purchase_funnel_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, accounts that viewed an item, then put one in the cart, then ordered."""
+    orders = read_table(spark, tables_dir, "order_info", ["id", "msg_offset", "create_time", "total_amount", "user_id"])
+    return X.purchase_funnel(read_table(spark, tables_dir, "app_actions", ["uid", "evid", "ts"]), clean_orders(orders, ["user_id"]))

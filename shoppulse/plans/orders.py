@@ -92,3 +92,15 @@ def orders_per_active_device(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),
         F.when(F.coalesce("dau", F.lit(0)) > 0, F.coalesce("orders", F.lit(0)) / F.col("dau")).cast("double").alias("ratio"),
     )
+
+
+def net_order_amount_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per creation day, gross and net of cancelled and deleted orders."""
+    messages = _orders(spark, tables_dir, "id", "msg_offset", "create_time", "total_amount", "order_status")
+    return O.net_amount_by_day(messages, read_table(spark, tables_dir, "order_changes"))
+
+
+def order_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every status of every order, from when until when."""
+    messages = _orders(spark, tables_dir, "id", "msg_offset", "create_time", "order_status")
+    return O.status_history(messages, read_table(spark, tables_dir, "order_changes"))
