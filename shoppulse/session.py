@@ -46,6 +46,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def with_scheme(spark: SparkSession, path: str) -> str:
+    """A path with the scheme and host of its file system, as readers outside Spark need it."""
+    fs, p = _fs(spark, path)
+    whole = fs.makeQualified(p).toString()
+    return whole.replace("file:/", "file:///", 1) if whole.startswith("file:/") and not whole.startswith("file://") else whole
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
