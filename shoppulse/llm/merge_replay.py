@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoppulse.llm.pieces import line_pieces, piece_text
+from shoppulse.llm.pieces import Numbers, line_pieces, piece_text, runs
 
 NEVER = np.iinfo(np.int32).max
 #: Ranks indexed at a time.
@@ -167,19 +167,6 @@ class MergeRanks:
         return flat, counts
 
 
-def runs(start: np.ndarray, length: np.ndarray) -> np.ndarray:
-    """The places start, start + 1, ... of every run, one run behind the other."""
-    return np.arange(length.sum()) + np.repeat(start - np.cumsum(length) + length, length)
-
-
-class _Numbers(dict):
-    """Numbers keys in the order in which they are first asked for."""
-
-    def __missing__(self, key) -> int:
-        self[key] = number = len(self)
-        return number
-
-
 class VocabularyEncoder:
     """Encodes texts through the distinct pieces that it has seen so far."""
 
@@ -188,13 +175,13 @@ class VocabularyEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.numbers = _Numbers()
+        self.numbers = Numbers()
         self.flat = np.empty(0, np.int32)
         self.start = self.length = np.empty(0, np.int64)
 
     def _learn(self) -> None:
         """Ids of the pieces numbered since the last time."""
-        words = _Numbers()
+        words = Numbers()
         number, counts = [], []
         for piece in islice(self.numbers, len(self.start), None):
             text = piece_text(piece)

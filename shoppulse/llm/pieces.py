@@ -13,7 +13,7 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain, repeat
+from itertools import chain, islice
 
 import numpy as np
 
@@ -21,27 +21,16 @@ import numpy as np
 KEPT_PIECES = 700_000
 #: Characters of text handled together.
 GROUP_CHARS = 4_000_000
-
-_SPACED = re.compile(r" (?=\S)")
-_LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
-
+#: Pieces encoded at once.
+LEARNED = 20_000
+#: Marks that form a word of their own behind letters, alone or several together.
+MARKS = ",.;:!?#$%&*|"
 
 def plain_pieces(text: str) -> list:
     """Pieces for tokenizers that drop white space: cut at every space and line end."""
     return text.replace("\n", " ").split(" ")
 
 
-def spaced_pieces(text: str) -> list:
-    """Pieces for tokenizers that keep a space with the word behind it.
-
-    Every piece but the first stands for itself with one space before it; the
-    first is wrapped in a tuple to tell the two apart.
-    """
-    parts = _SPACED.split(text) if _LOOSE_SPACE.search(text) else text.split(" ")
-    parts[0] = (parts[0],)
-    return parts
-
-
 _RARE_SPACE = re.compile(r"[^\S\n ]")
 # Four control characters are white space for Python, but not for tokenizers.
 _LAST_SPACE = re.compile(r"(?=[^\S\x1c-\x1f][\S\x1c-\x1f])")
@@ -69,6 +58,19 @@ def piece_text(piece) -> str:
     return piece if piece[:1] == "\n" else " " + piece
 
 
+def runs(start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The places start, start + 1, ... of every run, one run behind the other."""
+    return np.arange(length.sum()) + np.repeat(start - np.cumsum(length) + length, length)
+
+
+class Numbers(dict):
+    """Numbers keys in the order in which they are first asked for."""
+
+    def __missing__(self, key) -> int:
+        self[key] = number = len(self)
+        return number
+
+
 class PieceEncoder:
     """Encodes texts through a memory of the pieces seen so far."""
 
@@ -77,50 +79,29 @@ class PieceEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.index: dict = {}
-        self.flat = np.empty(1 << 16, np.uint32)
-        self.start = np.empty(1 << 14, np.int64)
-        self.length = np.empty(1 << 14, np.int64)
-        self.used = 0
-
-    def _learn(self, pieces: list) -> None:
-        ids = self.encode(pieces)
-        first, more = len(self.index), sum(map(len, ids))
-        while self.used + more > len(self.flat):
-            self.flat = np.concatenate([self.flat, np.empty_like(self.flat)])
-        while first + len(pieces) > len(self.start):
-            self.start = np.concatenate([self.start, np.empty_like(self.start)])
-            self.length = np.concatenate([self.length, np.empty_like(self.length)])
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        self.length[first : first + len(ids)] = lengths
-        self.start[first : first + len(ids)] = self.used + np.cumsum(lengths) - lengths
-        self.flat[self.used : self.used + more] = np.fromiter(chain.from_iterable(ids), np.uint32, more)
-        self.used += more
-        self.index.update(zip(pieces, range(first, first + len(pieces))))
-
-    def _codes(self, pieces: list) -> np.ndarray:
-        codes = np.fromiter(map(self.index.get, pieces, repeat(-1)), np.int64, len(pieces))
-        unknown = np.flatnonzero(codes < 0)
-        if len(unknown):
-            new = list(dict.fromkeys(pieces[i] for i in unknown))
-            if self.index and len(self.index) + len(new) > self.kept:
-                self._forget()
-                return self._codes(pieces)
-            self._learn(new)
-            codes[unknown] = np.fromiter((self.index[pieces[i]] for i in unknown), np.int64, len(unknown))
-        return codes
-
-    def _group(self, texts: list[str]) -> list[np.ndarray]:
-        pieces: list = []
-        ends = []
-        for text in texts:
-            pieces += self.cut(text)
-            ends.append(len(pieces))
-        codes = self._codes(pieces)
-        lengths = self.length[codes]
-        after = np.cumsum(lengths)
-        places = np.arange(after[-1]) + np.repeat(self.start[codes] - after + lengths, lengths)
-        return np.split(self.flat[places], after[np.array(ends) - 1][:-1])
+        self.numbers = Numbers()
+        self.flat = np.empty(0, np.uint32)
+        self.start = self.length = np.empty(0, np.int64)
+
+    def _learn(self) -> None:
+        """Ids of the pieces numbered since the last time."""
+        new = islice(self.numbers, len(self.start), None)
+        flats, lengths = [self.flat], [self.length]
+        while some := list(islice(new, LEARNED)):
+            ids = self.encode(some)
+            lengths.append(np.fromiter(map(len, ids), np.int64, len(ids)))
+            flats.append(np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths[-1].sum())))
+        self.flat, self.length = np.concatenate(flats), np.concatenate(lengths)
+        self.start = np.cumsum(self.length) - self.length
+
+    def _group(self, texts: list[str]) -> Iterator[np.ndarray]:
+        # Long pieces have many ids, so the second limit bounds the bytes kept.
+        if len(self.numbers) > self.kept or len(self.flat) > 8 * self.kept:
+            self._forget()
+        numbers = [np.fromiter(map(self.numbers.__getitem__, self.cut(t)), np.int32) for t in texts]
+        self._learn()
+        for n in numbers:
+            yield self.flat[runs(self.start[n], self.length[n])]
 
     def texts(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Ids of each text, as unsigned 32-bit integers."""
@@ -142,6 +123,13 @@ def read_model(path: str) -> dict:
         return json.load(f)["model"]
 
 
+def largest_id(path: str) -> int:
+    """The largest id that a tokenizer file can give."""
+    with open(path, encoding="utf-8") as f:
+        spec = json.load(f)
+    return max([*spec["model"]["vocab"].values(), *(t["id"] for t in spec.get("added_tokens") or [])])
+
+
 def byte_letters() -> dict[int, str]:
     """The visible letter that byte-level vocabularies write for each byte."""
     shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -169,35 +157,49 @@ def library_encoder(path: str, keeps_spaces: bool) -> PieceEncoder:
     """This worker's encoder for a tokenizer file, by the tokenizers library.
 
     Words of Latin-1 letters, which no pattern cuts and whose lower case is
-    plain, go straight to the library's model, with or without a comma or full
-    stop behind them; all other pieces take its whole pipeline.
+    plain, go straight to the library's model, with or without marks behind
+    them; all other pieces take its whole pipeline.
     """
     tokenizer = load_tokenizer(path)
     model, letters = tokenizer.model, byte_letters()
-    ends = {mark: tokenizer.encode(mark, add_special_tokens=False).ids for mark in ",."}
+
+    @lru_cache(maxsize=10_000)
+    def plain(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
 
     def encode(pieces: list) -> list:
         ids: list = [None] * len(pieces)
         others = []
         for i, piece in enumerate(pieces):
-            lone = piece.__class__ is tuple
-            text = piece[0] if lone else piece
-            end = ends.get(text[-1:])
-            word = text[:-1] if end else text
-            if not word.isalpha() or not word.isascii() and max(word) >= "\u0100":
+            text = piece_text(piece) if keeps_spaces else piece
+            # White space in front: a space belongs to the word, a line end stands alone.
+            line = text[:1] == "\n"
+            space = " " if text[:1] == " " else ""
+            word = text[1:] if line or space else text
+            body = word.rstrip(MARKS)
+            if not body.isalpha() or not body.isascii() and max(body) >= "\u0100" or len(word) - len(body) > 8:
                 others.append(i)
                 continue
-            if not keeps_spaces:
-                word = word.lower()
-            elif not lone:
-                word = " " + word
-            if keeps_spaces or not word.isascii():
-                word = word.encode().decode("latin-1").translate(letters)
-            found = [t.id for t in model.tokenize(word)]
-            ids[i] = found + end if end else found
-        texts = [p[0] if isinstance(p, tuple) else " " + p if keeps_spaces else p for p in map(pieces.__getitem__, others)]
+            end = word[len(body) :]
+            if keeps_spaces:
+                body = space + body
+            else:
+                body = body.lower()
+            if keeps_spaces or not body.isascii():
+                body = body.encode().decode("latin-1").translate(letters)
+            found = [t.id for t in model.tokenize(body)]
+            if line:
+                found = plain("\n") + found
+            ids[i] = found + plain(end) if end else found
+        texts = [piece_text(pieces[i]) if keeps_spaces else pieces[i] for i in others]
         for i, e in zip(others, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
             ids[i] = e.ids
         return ids
 
-    return PieceEncoder(spaced_pieces if keeps_spaces else plain_pieces, encode)
+    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+
+    def cut(text: str) -> list:
+        # A special token ends a run of white space as the end of a text does.
+        return [(text,)] if any(s in text for s in special) else line_pieces(text)
+
+    return PieceEncoder(cut if keeps_spaces else plain_pieces, encode)

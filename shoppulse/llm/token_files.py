@@ -22,9 +22,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoppulse.llm.pieces import library_encoder, read_model
+from shoppulse.llm.pieces import largest_id, library_encoder
 from shoppulse.llm.ranges import range_of, range_starts, shuffle_partitions
-from shoppulse.session import new_work_dir
+from shoppulse.session import new_work_dir, with_scheme
 
 BLOCK_IDS = 1 << 16
 MAGIC = 0x5344494B4F54
@@ -160,35 +160,36 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str
     are listed, so a lost executor leaves at most files that nothing names.
     """
     spark = docs.sparkSession
-    folder = folder or new_work_dir(spark, "token-files")
+    # Executors open the files without Spark, which alone knows the default file system of a path.
+    folder = with_scheme(spark, folder or new_work_dir(spark, "token-files"))
     n = shuffle_partitions(docs)
     starts = range_starts(docs, "doc_id", n)
-    model = read_model(tokenizer)
-    bits = bits_needed(max(len(model["vocab"]) + 2, end_id + 1))
+    bits = bits_needed(max(largest_id(tokenizer), end_id) + 1)
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = library_encoder(tokenizer, False)
         last = np.array([end_id], np.uint32)
         for batch in batches:
-            packed = [pack(np.append(ids, last), bits) for ids in encoder.texts(batch["text"].tolist())]
-            yield pd.DataFrame({"file": batch["file"], "doc_id": batch["doc_id"], "packed": packed})
+            packed = [(len(ids) + 1, pack(np.append(ids, last), bits)) for ids in encoder.texts(batch["text"].tolist())]
+            rows = pd.DataFrame(packed, columns=["n", "packed"])
+            yield rows.assign(file=batch["file"].to_numpy(), doc_id=batch["doc_id"].to_numpy())
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         writer, done, number, path = None, [], None, ""
         for batch in batches:
-            for file, doc_id, data in zip(batch["file"], batch["doc_id"], batch["packed"]):
+            for file, doc_id, n_ids, data in zip(batch["file"], batch["doc_id"], batch["n"], batch["packed"]):
                 if file != number:
                     if writer:
                         done.append((number, path, len(writer.doc_ids), writer.close()))
                     number, path = file, f"{folder}/{file:06d}-{uuid.uuid4().hex}.ids"
                     writer = TokenFileWriter(path, bits)
-                writer.add(doc_id, unpack(data, len(data) * 8 // bits, bits))
+                writer.add(doc_id, unpack(data, n_ids, bits))
         if writer:
             done.append((number, path, len(writer.doc_ids), writer.close()))
         yield pd.DataFrame(done, columns=["file", "path", "documents", "ids"])
 
     rows = docs.select(range_of("doc_id", starts).alias("file"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    packed = rows.mapInPandas(encode, "file int, doc_id long, packed binary")
+    packed = rows.mapInPandas(encode, "file int, doc_id long, n long, packed binary")
     sorted_rows = packed.repartitionById(n, F.col("file")).sortWithinPartitions("file", "doc_id")
     files = sorted_rows.mapInPandas(write, "file int, path string, documents long, ids long").collect()
     listed, start = [], 0
