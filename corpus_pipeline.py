@@ -34,7 +34,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove toxic documents; documents without text stay."""
     model = toxicity.train(docs, spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet"))
-    return docs.where(toxicity.toxicity(F.col("text"), model) < 0.3)
+    return toxicity.drop_toxic(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
