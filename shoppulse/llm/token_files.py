@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse.llm.pieces import largest_id, library_encoder
-from shoppulse.llm.ranges import range_of, range_starts, shuffle_partitions
+from shoppulse.llm.ranges import range_starts, shuffle_partitions
 from shoppulse.session import new_work_dir, with_scheme
 
 BLOCK_IDS = 1 << 16
@@ -166,13 +166,16 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str
     starts = range_starts(docs, "doc_id", n)
     bits = bits_needed(max(largest_id(tokenizer), end_id) + 1)
 
+    bounds, lowest = np.array(starts[1:], np.int64), np.iinfo(np.int64).min
+
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = library_encoder(tokenizer, False)
         last = np.array([end_id], np.uint32)
         for batch in batches:
             packed = [(len(ids) + 1, pack(np.append(ids, last), bits)) for ids in encoder.texts(batch["text"].tolist())]
             rows = pd.DataFrame(packed, columns=["n", "packed"])
-            yield rows.assign(file=batch["file"].to_numpy(), doc_id=batch["doc_id"].to_numpy())
+            file = np.searchsorted(bounds, batch["doc_id"].fillna(lowest).to_numpy(np.int64), side="right")
+            yield rows.assign(file=file, doc_id=batch["doc_id"].to_numpy())
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         writer, done, number, path = None, [], None, ""
@@ -188,7 +191,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, folder: str
             done.append((number, path, len(writer.doc_ids), writer.close()))
         yield pd.DataFrame(done, columns=["file", "path", "documents", "ids"])
 
-    rows = docs.select(range_of("doc_id", starts).alias("file"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     packed = rows.mapInPandas(encode, "file int, doc_id long, n long, packed binary")
     sorted_rows = packed.repartitionById(n, F.col("file")).sortWithinPartitions("file", "doc_id")
     files = sorted_rows.mapInPandas(write, "file int, path string, documents long, ids long").collect()

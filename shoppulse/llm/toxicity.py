@@ -21,6 +21,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,8 +29,8 @@ from pyspark.sql import functions as F
 SPANS = {3: 4, 4: 6}
 DECAY = 0.5
 LONGEST_WORD = 40
-KEPT_WORDS = 700_000
-GROUP_CHARS = 4_000_000
+KEPT_WORDS = 500_000
+GROUP_CHARS = 1_000_000
 STEM_LETTERS = (4, 5, 6)
 EDGES = "\"'.,;:!?()[]{}<>*_-#$%&|…«»“”„’"
 SPELLED_OUT = re.compile(r"(?<!\S)(?:\w[ .*_-]){3,}\w(?!\S)")
@@ -130,8 +131,8 @@ class WordMargins:
             if len(self.known) > KEPT_WORDS:
                 self.known = {}
             new = list(set().union(*group).difference(self.known))
-            for at in range(0, len(new), 50_000):
-                some = new[at : at + 50_000]
+            for at in range(0, len(new), 20_000):
+                some = new[at : at + 20_000]
                 self.known.update(zip(some, self.model.margins([w.strip(EDGES) for w in some]).tolist()))
             for words in group:
                 word = max(words, key=self.known.__getitem__, default="")
@@ -264,14 +265,17 @@ def score_toxicity(docs: DataFrame, model: Model | None, threshold: float = 0.3)
     return texts.mapInPandas(run, "doc_id long, held_out boolean, score double, predicted int")
 
 
-def toxicity(text: Column, model: Model | None) -> Column:
-    """The score of a text column (null: empty) under a model; 0 without one."""
+def drop_toxic(docs: DataFrame, model: Model | None, threshold: float = 0.3) -> DataFrame:
+    """The documents whose score is below the threshold, with all their columns. Null texts are empty; without a model all stay."""
     if model is None:
-        return F.lit(0.0)
+        return docs
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        worst = np.array([m for m, _ in WordMargins(model).worst(texts.tolist())], float)
-        return pd.Series(model.probability(worst))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        margins = WordMargins(model)
+        for batch in batches:
+            texts = [t or "" for t in batch.column(text).to_pylist()]
+            worst = np.fromiter((m for m, _ in margins.worst(texts)), float, len(texts))
+            yield batch.filter(pa.array(model.probability(worst) < threshold))
 
-    return score(F.coalesce(text, F.lit("")))
+    text = docs.columns.index("text")
+    return docs.mapInArrow(run, docs.schema)
