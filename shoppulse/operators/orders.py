@@ -226,6 +226,34 @@ def replay_report(order_info: DataFrame) -> DataFrame:
     )
 
 
+def last_channels(clean: DataFrame, starts: DataFrame, span_ms: int = 3_600_000) -> DataFrame:
+    """create_date, amount and channel of clean orders: the channel of the buyer's last app start up to the order.
+
+    Of starts at the same time the smallest channel counts; without a start
+    the channel is null. A busy account's time is cut into spans that are
+    searched apart, and only the last start of each span is carried on.
+    """
+    start = F.struct((-F.col("ts")).alias("back"), F.lower(F.trim("ch")).alias("channel"))
+    started = starts.where(has_key("ch") & F.col("uid").isNotNull()).select(F.col("uid").alias("buyer"), F.col("ts").alias("at"), start.alias("start"))
+    placed = clean.select(
+        F.trim("user_id").alias("buyer"), datetime_text_to_epoch_ms("create_time").alias("at"), "create_date", "amount"
+    )
+    events = started.unionByName(placed, allowMissingColumns=True).withColumn("span", F.floor(F.col("at") / span_ms))
+    # The smallest start is the latest one. Starts at the time of an order are in its frame.
+    inside = F.min("start").over(Window.partitionBy("buyer", "span").orderBy("at"))
+    orders = events.select("buyer", "span", "create_date", "amount", inside.alias("inside")).where(F.col("create_date").isNotNull())
+    spans = events.groupBy("buyer", "span").agg(F.min("start").alias("last"))
+    earlier = Window.partitionBy("buyer").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    carried = spans.select("buyer", "span", F.min("last").over(earlier).alias("carried"))
+    return orders.join(carried, ["buyer", "span"], "left").select(
+        "create_date", "amount", F.coalesce("inside", "carried")["channel"].alias("channel")
+    )
+
+
+def amount_by_channel(clean: DataFrame, starts: DataFrame) -> DataFrame:
+    return last_channels(clean, starts).groupBy("create_date", "channel").agg(*_amount_aggs())
+
+
 def amount_quantiles(clean: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate p50, p90 and p99 amount per day; each is one of the day's amounts."""
     q = F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy)

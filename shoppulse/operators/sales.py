@@ -192,3 +192,26 @@ def top_skus_by_revenue(order_detail: DataFrame, clean: DataFrame, sku_info: Dat
     top = per.withColumn("rank", rank.cast("int")).where(F.col("rank") <= k)
     names = sku_info.select(F.col("id").alias("sku_id"), "sku_name")
     return top.join(names, "sku_id", "left").select("dt", "rank", "sku_id", "sku_name", "units", "revenue")
+
+
+def bought_together(lines: DataFrame, ranks: int = 5) -> DataFrame:
+    """For each product, the others most often found in the same orders.
+
+    Ties go to the product in fewer orders, then to the smaller id. Each pair
+    of products is counted once, from its smaller id, and then read both ways.
+    """
+    held = lines.where(F.col("order_id").isNotNull() & F.col("sku_id").isNotNull()).select("order_id", "sku_id").distinct()
+    other = held.select("order_id", F.col("sku_id").alias("other_sku_id"))
+    pairs = held.join(other, "order_id").where(F.col("sku_id") < F.col("other_sku_id"))
+    shared = pairs.groupBy("sku_id", "other_sku_id").agg(F.count("*").alias("shared_orders"))
+    both = shared.select("shared_orders", F.inline(F.array(
+        F.struct("sku_id", "other_sku_id"),
+        F.struct(F.col("other_sku_id").alias("sku_id"), F.col("sku_id").alias("other_sku_id")),
+    )))
+    totals = held.groupBy("sku_id").agg(F.count("*").alias("orders"))
+    others = totals.select(F.col("sku_id").alias("other_sku_id"), F.col("orders").alias("other_orders"))
+    best = Window.partitionBy("sku_id").orderBy(F.desc("shared_orders"), "other_orders", "other_sku_id")
+    ranked = both.join(others, "other_sku_id").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= ranks)
+    return ranked.join(totals, "sku_id").select(
+        "sku_id", "rank", "other_sku_id", "shared_orders", (F.col("shared_orders") / F.col("orders")).alias("share")
+    )

@@ -104,3 +104,9 @@ def order_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every status of every order, from when until when."""
     messages = _orders(spark, tables_dir, "id", "msg_offset", "create_time", "order_status")
     return O.status_history(messages, read_table(spark, tables_dir, "order_changes"))
+
+
+def order_amount_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and amount per day and channel of the buyer's last app start before the order."""
+    starts = read_table(spark, tables_dir, "app_starts", ["uid", "ch", "ts"])
+    return O.amount_by_channel(_clean(spark, tables_dir, "user_id"), starts)

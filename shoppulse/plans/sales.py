@@ -83,3 +83,8 @@ def top_skus_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
         _clean(spark, tables_dir),
         read_table(spark, tables_dir, "sku_info", ["id", "sku_name"]),
     )
+
+
+def skus_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every product, the five products most often bought in the same order."""
+    return S.bought_together(read_table(spark, tables_dir, "order_detail", ["order_id", "sku_id"]))
