@@ -6,7 +6,9 @@ element are counted in Spark, and elements that recur on many of them are
 deleted. Adverts rotate, so each may stand on a small share of the pages;
 passages of text, which articles may have in common, must recur on far more.
 Elements that say what they are (navigation, forms, scripts) go in any case,
-also on hosts with few pages.
+also on hosts with few pages. Within an article only tags and the plain names
+of adverts and reader comments say so: a section on related work stays. Nor do
+bylines and datelines go, however many articles an author has written.
 """
 
 from __future__ import annotations
@@ -41,22 +43,29 @@ SURROUNDING = re.compile(
     r"nav(?:igation|bar)?|menu|breadcrumbs?|sidebar|footer|masthead|social|share|sharing|related|comments?|replies|disqus)(?=$|[\s_-])",
     re.IGNORECASE,
 )
+#: Classes, ids and roles that mark foreign parts within an article.
+FOREIGN = set("ad ads advert adverts advertisement sponsored promo comment comments comment-list disqus_thread".split())
+#: Those of short parts that belong to articles, though many have the same.
+BELONGING = set("byline author dateline date published timestamp standfirst".split())
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 #: A start tag of the first kind ends an open element of the second.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+#: Elements that are never templates as such.
+UNCOUNTED = FRAME | INLINE | RAW | {"head"}
 
 
 class _Element:
-    __slots__ = ("tag", "drop", "hidden", "parts", "shape", "main")
+    __slots__ = ("tag", "drop", "settled", "parts", "shape", "main")
 
-    def __init__(self, tag: str, drop: bool, hidden: bool = False):
-        self.tag, self.drop, self.hidden, self.parts, self.shape, self.main = tag, drop, drop or hidden, [], [tag], []
+    def __init__(self, tag: str, drop: bool, settled: bool = False):
+        self.tag, self.drop, self.settled, self.parts, self.shape, self.main = tag, drop, settled, [], [tag], []
 
 
 def read_page(html: str, templates: frozenset = frozenset()) -> tuple[str, set[int]]:
     """The main text of a page, and the hashes of the elements with text that could be templates.
 
-    What goes in any case is not among them. The lowest bit of a hash tells passages.
+    What lies inside an element that goes in any case is not among them, nor
+    are bylines. The lowest bit of a hash tells passages.
 
     Elements whose hash is among templates are left out. The text is that of
     the page's articles, or of the whole page if it has none; blocks and runs
@@ -71,7 +80,7 @@ def read_page(html: str, templates: frozenset = frozenset()) -> tuple[str, set[i
             parent = stack[-1]
             number = xxhash.xxh3_64_intdigest("\x00".join(e.shape).encode("utf-8", "replace")) >> 2 << 1 | (e.tag in PASSAGE)
             parent.shape.append(str(number))
-            if len(e.shape) > 1 and not e.hidden and e.tag not in FRAME | INLINE:
+            if len(e.shape) > 1 and not e.settled and e.tag not in UNCOUNTED:
                 hashes.add(number)
             if e.drop or number in templates:
                 continue
@@ -108,8 +117,10 @@ def read_page(html: str, templates: frozenset = frozenset()) -> tuple[str, set[i
                     break
             named = " ".join(filter(None, (x for m in NAMES.findall(found[3]) for x in m)))
             in_article = any(e.tag in ("article", "main") for e in stack)
-            around = tag not in ("html", "body", "main") and bool(named and SURROUNDING.search(named))
-            stack.append(_Element(tag, tag in ASIDE or around or tag == "header" and not in_article, stack[-1].hidden))
+            whole = set(named.lower().split())
+            around = tag not in FRAME and bool(FOREIGN & whole if in_article else SURROUNDING.search(named))
+            settled = stack[-1].drop or stack[-1].settled or not around and bool(BELONGING & whole)
+            stack.append(_Element(tag, tag in ASIDE or around or tag == "header" and not in_article, settled))
             if tag in RAW:
                 end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(html, at)
                 stack[-1].shape.append(html[at : end.start() if end else len(html)])
