@@ -145,8 +145,8 @@ def extract_pages(pages: DataFrame, least_pages: int = 5, host_share: float = 0.
     pages has page_id, url and html (null: empty); other columns are not
     read. An element is a template if at least least_pages different pages of
     the host hold it, and more than host_share of them (passages:
-    passage_share). Pages with the same main text count once, so that copies
-    of an article don't delete it.
+    passage_share). Of pages with the same main text only the first counts, so
+    that copies of an article don't delete it.
     """
     shared_dir(pages.sparkSession)
     page = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
@@ -160,8 +160,9 @@ def extract_pages(pages: DataFrame, least_pages: int = 5, host_share: float = 0.
             yield pd.DataFrame(rows, columns=["page_id", "host", "main", "elements"])
 
     surveyed = page.mapInPandas(survey, "page_id long, host string, main long, elements array<long>").checkpoint()
-    held = surveyed.select("page_id", "host", "main", F.explode("elements").alias("element"))
-    counts = held.select("host", "main", "element").distinct().groupBy("host", "element").agg(F.count("*").alias("n"))
+    held = surveyed.select("page_id", "host", F.explode("elements").alias("element"))
+    firsts = surveyed.groupBy("host", "main").agg(F.min(F.struct("page_id", "elements")).alias("page"))
+    counts = firsts.select("host", F.explode("page.elements").alias("element")).groupBy("host", "element").agg(F.count("*").alias("n"))
     hosts = surveyed.select("host", "main").distinct().groupBy("host").agg(F.count("*").alias("all"))
     share = F.when(F.col("element") % 2 == 1, passage_share).otherwise(host_share)
     recurring = counts.where(F.col("n") >= least_pages).join(hosts, "host").where(F.col("n") > F.col("all") * share)
