@@ -12,6 +12,7 @@ agree. Where sorted neighbours part tells how far each match reaches.
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,12 +21,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoppulse.session import shared_dir
+from shoppulse.session import new_work_dir, shared_dir
 
 GRAM = 32
 SHALLOW = 64
 #: Different surroundings of one anchor that a task sorts; more are counted string by string in Spark.
-MOST_SORTED = 4096
+MOST_SORTED = 1 << 15
 FACTORS = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
 
 
@@ -127,27 +128,38 @@ def matches(before: list[bytes], behind: list[bytes], length: int) -> list[list[
     nearest first. Spans are relative to the place.
     """
     order = deep_shallow_order(behind)
-    reach = [common(behind[a], behind[b]) for a, b in zip(order, order[1:])]
-    rank = {i: r for r, i in enumerate(deep_shallow_order(before))}
+    by_front = deep_shallow_order(before)
+    rank = {i: r for r, i in enumerate(by_front)}
     found: list[list[tuple[int, int]]] = [[] for _ in behind]
-    for depth in sorted(set(reach), reverse=True):
-        at = 0
-        while at < len(reach):
-            if reach[at] < depth:
-                at += 1
-                continue
-            end = at
-            while end < len(reach) and reach[end] >= depth:
-                end += 1
-            if min(reach[at:end]) == depth:
-                # All in the run share depth bytes; the best match in front is a neighbour in sorted order.
-                run = sorted(order[at : end + 1], key=rank.__getitem__)
-                for a, b in zip(run, run[1:]):
-                    back = common(before[a], before[b])
-                    if back + depth >= length:
-                        found[a].append((-back, depth))
-                        found[b].append((-back, depth))
-            at = end
+
+    def join(one: list[int], other: list[int], depth: int) -> list[int]:
+        """Two runs as one, by what stands in front; all members share depth bytes behind."""
+        few, many = sorted((one, other), key=len)
+        for r in few:
+            at = bisect(many, r)
+            # The best match in front is a neighbour in sorted order.
+            for near in many[max(0, at - 1) : at + 1]:
+                a, b = by_front[r], by_front[near]
+                back = common(before[a], before[b])
+                if back + depth >= length:
+                    found[a].append((-back, depth))
+                    found[b].append((-back, depth))
+            many.insert(at, r)
+        return many
+
+    # Runs that wait for members which share fewer bytes, with what they share with the next run.
+    waiting: list[tuple[int, list[int]]] = []
+    run = [rank[i] for i in order[:1]]
+    for a, b in zip(order, order[1:]):
+        depth = common(behind[a], behind[b])
+        while waiting and waiting[-1][0] >= depth:
+            shared, earlier = waiting.pop()
+            run = join(earlier, run, shared)
+        waiting.append((depth, run))
+        run = [rank[b]]
+    while waiting:
+        shared, earlier = waiting.pop()
+        run = join(earlier, run, shared)
     return found
 
 
@@ -162,10 +174,19 @@ def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return [(a, b) for a, b in out]
 
 
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """rows, written to the shared folder and read back; takes far less room there than a checkpoint."""
+    path = new_work_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
     """row and spans (array of start, end) of all bytes in repeated strings; rows without any are missing.
 
-    rows has row (a key that only equal texts may share) and data (binary).
+    rows has row (a key that only equal texts may share), data (binary) and
+    doc_id. All three go through every join by row, here and in the caller, so
+    that Spark shuffles the texts once and reads that shuffle each time.
     """
     margin = length - GRAM
     # A shared string reaches at least this far behind an anchor, or as far in front as the rest of it.
@@ -184,18 +205,24 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
                         cores.append(xxhash.xxh3_64_intdigest(data[p : p + half]) >> 2 << 1)
                     if p >= length - half:
                         cores.append(xxhash.xxh3_64_intdigest(data[p - length + half : p + GRAM]) >> 2 << 1 | 1)
-                    out.append((row, p, xxhash.xxh3_64_intdigest(data[a:b], p - a) >> 1, cores, p - a, b - p))
+                    out.append((row, p, xxhash.xxh3_128_digest(data[a:b], p - a), cores, p - a, b - p))
             yield pd.DataFrame(out, columns=["row", "place", "whole", "cores", "front", "back"])
 
     # Surroundings of anchors, by their hash. Equal ones settle each other.
-    places = rows.mapInPandas(find, "row long, place int, whole long, cores array<long>, front int, back int").checkpoint()
-    kinds = places.groupBy("whole").agg(F.count("*").alias("n"), F.min_by(F.struct("row", "place", "front", "back", "cores"), "row").alias("one")).checkpoint()
+    found = rows.select("row", "data").mapInPandas(find, "row long, place int, whole binary, cores array<long>, front int, back int")
+    places = _stored(found, "anchors")
+    kinds = _stored(places.groupBy("whole").agg(F.count("*").alias("n"), F.min_by(F.struct("row", "place", "front", "back", "cores"), "row").alias("one")), "surroundings")
     equal = kinds.where("n > 1 and one.front + one.back >= " + str(length)).select("whole", (-F.col("one.front")).alias("start"), F.col("one.back").alias("end"))
 
     # Different surroundings that share a core: fetch their bytes and compare.
     by_core = kinds.select("whole", "one.row", "one.place", F.explode("one.cores").alias("core"))
     several = by_core.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    wanted = by_core.join(several, "core").groupBy("row").agg(F.collect_list(F.struct("place", "whole", "core", "kinds")).alias("wanted"))
+    few, many = several.where(F.col("kinds") <= MOST_SORTED), several.where(F.col("kinds") > MOST_SORTED)
+
+    def fetched(cores: DataFrame) -> DataFrame:
+        """The texts with the surroundings asked of each."""
+        wanted = by_core.join(cores, "core").groupBy("row").agg(F.collect_list(F.struct("place", "whole", "core")).alias("wanted"))
+        return rows.join(wanted, "row").select("doc_id", "row", "data", "wanted")
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -203,10 +230,8 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
                 out = []
                 for w in asked:
                     a, b = around(data, w["place"])
-                    out.append((w["core"], w["whole"], w["kinds"], data[a : w["place"]][::-1], data[w["place"] : b]))
-                yield pd.DataFrame(out, columns=["core", "whole", "kinds", "before", "behind"])
-
-    fetched = rows.join(wanted, "row").select("data", "wanted").mapInPandas(fetch, "core long, whole long, kinds long, before binary, behind binary").checkpoint()
+                    out.append((w["core"], w["whole"], data[a : w["place"]][::-1], data[w["place"] : b]))
+                yield pd.DataFrame(out, columns=["core", "whole", "before", "behind"])
 
     def sort(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[tuple] = []
@@ -227,26 +252,27 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
         if held:
             yield pd.DataFrame(settle(), columns=["whole", "start", "end"])
 
-    few = fetched.where(F.col("kinds") <= MOST_SORTED).drop("kinds").repartition("core").sortWithinPartitions("core", "whole").mapInPandas(sort, "whole long, start int, end int")
+    surroundings = fetched(few).mapInPandas(fetch, "core long, whole binary, before binary, behind binary")
+    compared = surroundings.repartition("core").sortWithinPartitions("core", "whole").mapInPandas(sort, "whole binary, start int, end int")
 
     def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for core, whole, before, behind in zip(batch["core"], batch["whole"], batch["before"], batch["behind"]):
-                data, at = before[::-1] + behind, len(before)
-                # Each side tests the strings that hold its core.
-                fronts = range(length - half + 1, margin + 1) if core & 1 else range(length - half + 1)
-                fronts = [f for f in fronts if f <= at and at - f + length <= len(data)]
-                hashes = [xxhash.xxh3_64_intdigest(data[at - f : at - f + length], f) >> 1 for f in fronts]
-                yield pd.DataFrame({"string": hashes, "whole": whole, "start": [-f for f in fronts]})
+            for data, asked in zip(batch["data"], batch["wanted"]):
+                for w in asked:
+                    # Each side tests the strings that hold its core.
+                    a, b = around(data, w["place"])
+                    fronts = range(length - half + 1, margin + 1) if w["core"] & 1 else range(length - half + 1)
+                    starts = [w["place"] - f for f in fronts if a <= w["place"] - f <= b - length]
+                    hashes = [xxhash.xxh3_128_digest(data[at : at + length], w["place"] - at) for at in starts]
+                    yield pd.DataFrame({"string": hashes, "whole": [w["whole"]] * len(starts), "start": [at - w["place"] for at in starts]})
 
     # Too many surroundings for one task: look for every string at its distance from the anchor.
-    listed = fetched.where(F.col("kinds") > MOST_SORTED).mapInPandas(strings, "string long, whole long, start int")
+    listed = _stored(fetched(many).mapInPandas(strings, "string binary, whole binary, start int"), "strings")
     # The counts are combined before the shuffle, so a string that very many surroundings share is no burden for one task.
-    several = listed.groupBy("string").agg(F.min("whole").alias("least"), F.max("whole").alias("most")).where("least < most")
-    shared = listed.join(several, "string", "left_semi")
-    many = shared.select("whole", "start", (F.col("start") + length).alias("end"))
+    repeated = listed.groupBy("string").agg(F.min("whole").alias("least"), F.max("whole").alias("most")).where("least < most")
+    counted = listed.join(repeated, "string", "left_semi").select("whole", "start", (F.col("start") + length).alias("end"))
     # All spans around an anchor hold it, so together they are one.
-    covered = equal.unionByName(few).unionByName(many).groupBy("whole").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    covered = equal.unionByName(compared).unionByName(counted).groupBy("whole").agg(F.min("start").alias("start"), F.max("end").alias("end"))
     hits = places.select("row", "place", "whole").join(covered, "whole")
     moved = F.struct((F.col("place") + F.col("start")).alias("start"), (F.col("place") + F.col("end")).alias("end"))
     return hits.groupBy("row").agg(F.collect_set(moved).alias("spans"))
@@ -262,7 +288,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     """
     shared_dir(docs.sparkSession)
     rows = docs.select("doc_id", F.xxhash64("doc_id", F.coalesce("text", F.lit(""))).alias("row"), F.coalesce("text", F.lit("")).cast("binary").alias("data"))
-    spans = repeated_spans(rows.select("row", "data"), length)
+    spans = repeated_spans(rows, length)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

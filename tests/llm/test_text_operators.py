@@ -145,6 +145,17 @@ def test_repeats_match_brute_force(spark, monkeypatch):
             assert (got[doc_id].n_removed, got[doc_id].kept_sha256) == (len(gone), hashlib.sha256(kept).hexdigest())
 
 
+def test_matches_cover_what_any_two_places_share():
+    rng = random.Random(4)
+    few = lambda most: [bytes(rng.choices(b"ab", k=rng.randint(0, most))) for _ in range(n)]
+    for n in [1, 2, 3, *(rng.randint(4, 25) for _ in range(200))]:
+        before, behind = few(6), few(9)
+        for i, spans in enumerate(repeats.matches(before, behind, 6)):
+            both = [(repeats.common(before[i], before[j]), repeats.common(behind[i], behind[j])) for j in range(n) if j != i]
+            wanted = {k for back, ahead in both if back + ahead >= 6 for k in range(-back, ahead)}
+            assert {k for a, b in spans for k in range(a, b)} == wanted
+
+
 def test_deep_shallow_order_sorts():
     rng = random.Random(3)
     for _ in range(200):
