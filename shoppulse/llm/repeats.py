@@ -193,6 +193,11 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
     half = length // 2 + GRAM // 2
     around = lambda data, p: (max(0, p - margin), min(len(data), p + length))
 
+    def name(data: bytes, p: int) -> bytes:
+        """A hash of the surroundings of a place, and of where in them it lies."""
+        a, b = around(data, p)
+        return xxhash.xxh3_128_digest(data[a:b], p - a)
+
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
@@ -205,7 +210,7 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
                         cores.append(xxhash.xxh3_64_intdigest(data[p : p + half]) >> 2 << 1)
                     if p >= length - half:
                         cores.append(xxhash.xxh3_64_intdigest(data[p - length + half : p + GRAM]) >> 2 << 1 | 1)
-                    out.append((row, p, xxhash.xxh3_128_digest(data[a:b], p - a), cores, p - a, b - p))
+                    out.append((row, p, name(data, p), cores, p - a, b - p))
             yield pd.DataFrame(out, columns=["row", "place", "whole", "cores", "front", "back"])
 
     # Surroundings of anchors, by their hash. Equal ones settle each other.
@@ -215,13 +220,13 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
     equal = kinds.where("n > 1 and one.front + one.back >= " + str(length)).select("whole", (-F.col("one.front")).alias("start"), F.col("one.back").alias("end"))
 
     # Different surroundings that share a core: fetch their bytes and compare.
-    by_core = kinds.select("whole", "one.row", "one.place", F.explode("one.cores").alias("core"))
-    several = by_core.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    few, many = several.where(F.col("kinds") <= MOST_SORTED), several.where(F.col("kinds") > MOST_SORTED)
+    by_core = kinds.select("one.row", "one.place", F.explode("one.cores").alias("core"))
+    several = _stored(by_core.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1"), "cores")
+    unsettled = _stored(by_core.join(several, "core"), "unsettled")
 
-    def fetched(cores: DataFrame) -> DataFrame:
-        """The texts with the surroundings asked of each."""
-        wanted = by_core.join(cores, "core").groupBy("row").agg(F.collect_list(F.struct("place", "whole", "core")).alias("wanted"))
+    def fetched(places: DataFrame) -> DataFrame:
+        """The texts with the places whose surroundings are asked of each."""
+        wanted = places.groupBy("row").agg(F.collect_list(F.struct("place", "core")).alias("wanted"))
         return rows.join(wanted, "row").select("doc_id", "row", "data", "wanted")
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -230,7 +235,7 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
                 out = []
                 for w in asked:
                     a, b = around(data, w["place"])
-                    out.append((w["core"], w["whole"], data[a : w["place"]][::-1], data[w["place"] : b]))
+                    out.append((w["core"], name(data, w["place"]), data[a : w["place"]][::-1], data[w["place"] : b]))
                 yield pd.DataFrame(out, columns=["core", "whole", "before", "behind"])
 
     def sort(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -252,7 +257,7 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
         if held:
             yield pd.DataFrame(settle(), columns=["whole", "start", "end"])
 
-    surroundings = fetched(few).mapInPandas(fetch, "core long, whole binary, before binary, behind binary")
+    surroundings = fetched(unsettled.where(F.col("kinds") <= MOST_SORTED)).mapInPandas(fetch, "core long, whole binary, before binary, behind binary")
     compared = surroundings.repartition("core").sortWithinPartitions("core", "whole").mapInPandas(sort, "whole binary, start int, end int")
 
     def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -264,15 +269,18 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
                     fronts = range(length - half + 1, margin + 1) if w["core"] & 1 else range(length - half + 1)
                     starts = [w["place"] - f for f in fronts if a <= w["place"] - f <= b - length]
                     hashes = [xxhash.xxh3_128_digest(data[at : at + length], w["place"] - at) for at in starts]
-                    yield pd.DataFrame({"string": hashes, "whole": [w["whole"]] * len(starts), "start": [at - w["place"] for at in starts]})
-
-    # Too many surroundings for one task: look for every string at its distance from the anchor.
-    listed = _stored(fetched(many).mapInPandas(strings, "string binary, whole binary, start int"), "strings")
-    # The counts are combined before the shuffle, so a string that very many surroundings share is no burden for one task.
-    repeated = listed.groupBy("string").agg(F.min("whole").alias("least"), F.max("whole").alias("most")).where("least < most")
-    counted = listed.join(repeated, "string", "left_semi").select("whole", "start", (F.col("start") + length).alias("end"))
+                    yield pd.DataFrame({"string": hashes, "whole": [name(data, w["place"])] * len(starts), "start": [at - w["place"] for at in starts]})
+
+    covered = equal.unionByName(compared)
+    crowded = unsettled.where(F.col("kinds") > MOST_SORTED)
+    if not crowded.isEmpty():
+        # Too many surroundings for one task: look for every string at its distance from the anchor.
+        listed = _stored(fetched(crowded).mapInPandas(strings, "string binary, whole binary, start int"), "strings")
+        # The counts are combined before the shuffle, so a string that very many surroundings share is no burden for one task.
+        repeated = listed.groupBy("string").agg(F.min("whole").alias("least"), F.max("whole").alias("most")).where("least < most")
+        covered = covered.unionByName(listed.join(repeated, "string", "left_semi").select("whole", "start", (F.col("start") + length).alias("end")))
     # All spans around an anchor hold it, so together they are one.
-    covered = equal.unionByName(compared).unionByName(counted).groupBy("whole").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    covered = covered.groupBy("whole").agg(F.min("start").alias("start"), F.max("end").alias("end"))
     hits = places.select("row", "place", "whole").join(covered, "whole")
     moved = F.struct((F.col("place") + F.col("start")).alias("start"), (F.col("place") + F.col("end")).alias("end"))
     return hits.groupBy("row").agg(F.collect_set(moved).alias("spans"))
