@@ -105,6 +105,16 @@ def split_create_times(order_info: DataFrame) -> DataFrame:
     )
 
 
+def messages_of_day(order_info: DataFrame, day: str) -> DataFrame:
+    """All messages of the orders that have one created on a day.
+
+    An order's last message may name another day, so all of its messages stay;
+    those of orders that never touched the day need not be sorted out.
+    """
+    ids = order_info.where(F.col("create_time").startswith(day)).select("id").distinct()
+    return order_info.join(ids, "id", "left_semi")
+
+
 def clean_orders(order_info: DataFrame, columns=()) -> DataFrame:
     """Clean orders with create_date, create_hour and amount.
 

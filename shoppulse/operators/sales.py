@@ -124,23 +124,17 @@ def search_report(matches: DataFrame, page: int = 1, size: int = 20) -> DataFram
     """One row: total, one page of details, and age-band and gender counts of all matches."""
     detail_cols = ["order_detail_id", "order_id", "user_id", "sku_id", "sku_name", "sku_price"]
     rows = page_rows(matches, page, size).select(F.struct(*detail_cols).alias("d"))
-    total = matches.agg(F.count("*").alias("total"))
-    ages = (
-        matches.where(F.col("user_age").isNotNull())
-        .groupBy(age_band("user_age").alias("name"))
-        .agg(F.count("*").alias("value"))
-        .select(F.struct("name", "value").alias("a"))
-    )
-    genders = matches.groupBy(F.col("user_gender").alias("name")).agg(F.count("*").alias("value")).select(
-        F.struct("name", "value").alias("g")
-    )
-    parts = (
-        total.unionByName(rows, allowMissingColumns=True)
-        .unionByName(ages, allowMissingColumns=True)
-        .unionByName(genders, allowMissingColumns=True)
-    )
+    # All counts follow from one small table of matches by band and gender.
+    per = matches.groupBy(age_band("user_age").alias("band"), F.col("user_gender").alias("gender")).agg(F.count("*").alias("n"))
+    sums = per.groupingSets([["band"], ["gender"], []], "band", "gender").agg(F.sum("n").alias("n"), F.grouping_id("band", "gender").alias("level"))
+    counts = sums.select(
+        F.when(F.col("level") == 3, F.col("n")).alias("total"),
+        F.when((F.col("level") == 1) & F.col("band").isNotNull(), F.struct(F.col("band").alias("name"), F.col("n").alias("value"))).alias("a"),
+        F.when(F.col("level") == 2, F.struct(F.col("gender").alias("name"), F.col("n").alias("value"))).alias("g"),
+    )
+    parts = counts.unionByName(rows, allowMissingColumns=True)
     return parts.agg(
-        F.max("total").alias("total"),
+        F.coalesce(F.max("total"), F.lit(0)).alias("total"),
         F.array_sort(F.collect_list("d")).alias("detail"),
         F.array_sort(F.collect_list("a")).alias("age_stat"),
         F.array_sort(F.collect_list("g")).alias("gender_stat"),

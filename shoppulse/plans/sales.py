@@ -11,15 +11,16 @@ from shoppulse.sources.tables import read_table
 DEFAULT_DAY = "2025-03-02"
 
 
-def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _clean(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:
+    """Clean orders; with day, at least all of that day."""
     raw = read_table(spark, tables_dir, "order_info", ["id", "msg_offset", "create_time", "total_amount", "user_id"])
-    return O.clean_orders(raw, ["user_id"])
+    return O.clean_orders(O.messages_of_day(raw, day) if day else raw, ["user_id"])
 
 
-def _details(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _details(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:
     return S.sale_details(
         read_table(spark, tables_dir, "order_detail", ["id", "order_id", "sku_id", "order_price"]),
-        _clean(spark, tables_dir),
+        _clean(spark, tables_dir, day),
         read_table(spark, tables_dir, "user_info", ["id", "gender", "user_level", "birthday"]),
         read_table(spark, tables_dir, "sku_info", ["id", "sku_name", "tm_id"]),
     )
@@ -32,7 +33,7 @@ def sale_detail_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sale_detail_search(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY, keyword: str = "gold") -> DataFrame:
     """Sale details of a day matching every keyword term."""
-    return S.search(_details(spark, tables_dir), day, keyword)
+    return S.search(_details(spark, tables_dir, day), day, keyword)
 
 
 def sale_detail_page(
@@ -40,18 +41,18 @@ def sale_detail_page(
 ) -> DataFrame:
     """One page of matches with the total match count."""
     S.check_page(page, size)
-    matches = S.search(_details(spark, tables_dir), day, keyword)
+    matches = S.search(_details(spark, tables_dir, day), day, keyword)
     return S.page_with_total(matches, page, size, ["order_detail_id", "sku_name", "sku_price"])
 
 
 def sale_age_share(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY, keyword: str = "") -> DataFrame:
     """Count and share of a day's matches by buyer age band."""
-    return S.age_share(S.search(_details(spark, tables_dir), day, keyword))
+    return S.age_share(S.search(_details(spark, tables_dir, day), day, keyword))
 
 
 def sale_gender_share(spark: SparkSession, tables_dir: str, day: str = DEFAULT_DAY, keyword: str = "") -> DataFrame:
     """Count and share of a day's matches by buyer gender."""
-    return S.gender_share(S.search(_details(spark, tables_dir), day, keyword))
+    return S.gender_share(S.search(_details(spark, tables_dir, day), day, keyword))
 
 
 def sale_search_report(
@@ -59,7 +60,7 @@ def sale_search_report(
 ) -> DataFrame:
     """The search response: total, one page of details, age and gender counts."""
     S.check_page(page, size)
-    return S.search_report(S.search(_details(spark, tables_dir), day, keyword), page, size)
+    return S.search_report(S.search(_details(spark, tables_dir, day), day, keyword), page, size)
 
 
 def sales_age_gender_cube(spark: SparkSession, tables_dir: str) -> DataFrame:

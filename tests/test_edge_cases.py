@@ -309,3 +309,16 @@ def test_a_large_day_is_written_by_several_tasks(spark, scratch_dir):
     finally:
         spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", old)
     assert len([f for f in os.listdir(f"{scratch_dir}/days/day=2025-03-02") if f.endswith(".parquet")]) > 1
+
+
+def test_orders_that_moved_to_another_day_are_found_there_only(spark):
+    """A day's messages bring all others of their orders, so the last one decides."""
+    from shoppulse.operators.orders import clean_orders, messages_of_day
+
+    messages = spark.createDataFrame(
+        [("1", 1, "2025-03-02 10:00:00"), ("1", 2, "2025-03-03 10:00:00"), ("2", 3, "2025-03-03 11:00:00"),
+         ("3", 4, "2025-03-01 09:00:00"), ("3", 5, "2025-03-02 09:00:00"), (None, 6, "2025-03-02 12:00:00"), ("4", 7, None)],
+        "id string, msg_offset long, create_time string",
+    ).selectExpr("*", "'1.00' AS total_amount")
+    found = clean_orders(messages_of_day(messages, "2025-03-02")).where("create_date = '2025-03-02'")
+    assert [(r.id, r.msg_offset) for r in found.collect()] == [("3", 5)]
