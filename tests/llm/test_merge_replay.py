@@ -55,6 +55,14 @@ def test_replay_equals_step_by_step_merging_for_any_ranks():
         assert counts.tolist() == [len(ranks.merge(w)) for w in words]
 
 
+def test_no_token_merges_with_the_end_of_its_word():
+    """Here the token behind "bc" merges with the token of rank 0."""
+    order = [b"a", *(bytes([b]) for b in range(256) if b != ord("a")), b"bc", b"cb", b"cba"]
+    ranks = merge_replay.MergeRanks({t: i for i, t in enumerate(order)})
+    ids, counts = ranks.replay([b"bc", b"cba"])
+    assert (ids.tolist(), counts.tolist()) == ([256, 258], [1, 1])
+
+
 def test_digests_of_odd_rows(spark):
     big = 1152921504606846977
     rows = [(big, "It's a test.\n\nIt's a test.", "x"), (None, "naïve 中文", "y"), (7, None, "z"), (7, None, "z"), (8, "", "w")]
