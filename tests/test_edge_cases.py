@@ -322,3 +322,9 @@ def test_orders_that_moved_to_another_day_are_found_there_only(spark):
     ).selectExpr("*", "'1.00' AS total_amount")
     found = clean_orders(messages_of_day(messages, "2025-03-02")).where("create_date = '2025-03-02'")
     assert [(r.id, r.msg_offset) for r in found.collect()] == [("3", 5)]
+
+
+def test_panes_are_not_copied_for_every_window_before_a_shuffle(spark):
+    profiles = L.window_profiles(L.panes(actions(spark, [(0, "u", "coupon", "i")])))
+    plan = profiles._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate explode(sequence(") < plan.index("Exchange")
