@@ -328,3 +328,15 @@ def test_panes_are_not_copied_for_every_window_before_a_shuffle(spark):
     profiles = L.window_profiles(L.panes(actions(spark, [(0, "u", "coupon", "i")])))
     plan = profiles._jdf.queryExecution().executedPlan().toString()
     assert plan.index("Generate explode(sequence(") < plan.index("Exchange")
+
+
+def test_windows_across_stretches_of_time_equal_a_plain_count(spark):
+    """Made-up coupons close to where a stretch of windows ends, with gaps of up to a minute."""
+    edge = BASE // 3_000_000 * 3_000_000 + 3_000_000
+    times = [edge + 5000 * k for k in (-20, -8, -7, -6, -5, -3, -1, 0, 1, 4, 5, 6, 13)]
+    rows = [((ts - BASE) / 1000, f"u{n:02d}", "coupon", "i") for n, ts in enumerate(times)]
+    ends = {ts // 5000 * 5000 + 5000 * j for ts in times for j in range(1, 7)}
+    held = {end: sorted(f"u{n:02d}" for n, ts in enumerate(times) if end - 30_000 <= ts < end) for end in ends}
+    profiles = L.window_profiles(L.panes(actions(spark, rows)))
+    assert sorted((r.window_end, r.uids) for r in profiles.collect()) == sorted(held.items())
+    assert {r.window_end for r in L.alert_windows(profiles).collect()} == {end for end, uids in held.items() if len(uids) >= 3}
