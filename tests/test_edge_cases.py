@@ -330,6 +330,11 @@ def test_panes_are_not_copied_for_every_window_before_a_shuffle(spark):
     assert plan.index("Generate explode(sequence(") < plan.index("Exchange")
 
 
+def test_whole_alerts_are_not_shuffled_again_to_keep_one_per_minute(spark):
+    plan = L.stored_alerts(actions(spark, [(0, "u", "coupon", "i")]))._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(mid" in plan and "hashpartitioning(alert_id" not in plan
+
+
 def test_windows_across_stretches_of_time_equal_a_plain_count(spark):
     """Made-up coupons close to where a stretch of windows ends, with gaps of up to a minute."""
     edge = BASE // 3_000_000 * 3_000_000 + 3_000_000
