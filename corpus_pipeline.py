@@ -16,6 +16,10 @@ from shoppulse.llm import packing, quality, repeats, simhash, toxicity
 from shoppulse.session import new_work_dir
 
 
+#: Bytes that 50 words of prose hardly ever fall short of.
+SHORTEST_PASSAGE = 250
+
+
 def _with_length(docs: DataFrame) -> DataFrame:
     """n_chars, where there is such a column, follows the text."""
     return docs.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else docs
@@ -47,9 +51,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes and more that stand in several places."""
+    """Cut passages that stand in several places: those of over 50 words, and all of 400 bytes and more."""
     rows = _with_row(docs)
-    left = repeats.remove_repeats(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), repeats.as_text("data").alias("text"))
+    left = repeats.remove_repeats(rows.select(F.col("_row").alias("doc_id"), "text"), SHORTEST_PASSAGE, repeats.is_passage).select(F.col("doc_id").alias("_row"), repeats.as_text("data").alias("text"))
     return _with_length(rows.drop("text").join(left.dropDuplicates(["_row"]), "_row")).select(*docs.columns)
 
 

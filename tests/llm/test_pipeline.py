@@ -40,3 +40,21 @@ def test_pipeline_removes_copies_and_toxic_texts_and_packs_the_rest(spark, scrat
         assert r.offset == fill.get(r.sequence_id, 0)
         fill[r.sequence_id] = r.offset + r.length
     assert max(fill.values()) <= 2048
+
+
+def test_passages_of_over_fifty_words_go_and_shorter_quotes_stay(spark):
+    """Words of five letters: the passage is shorter than 400 bytes."""
+    rnd = random.Random(5)
+
+    def prose(n):
+        return " ".join("".join(rnd.choices("abcdefghijklmnoprstuvw", k=5)) for _ in range(n))
+
+    passage, quote = prose(54), prose(46)
+    parts = [(prose(80), prose(80)) for _ in range(4)]
+    texts = [f"{a} {shared} {b}" for (a, b), shared in zip(parts, [passage, passage, quote, quote])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    left = {r.doc_id: r.text for r in corpus_pipeline.drop_repeats(spark, docs, "").collect()}
+    for i, (a, b) in enumerate(parts[:2]):
+        # What stands right beside the passage may be equal by chance, like the spaces.
+        assert a[:-5] in left[i] and b[5:] in left[i] and len(left[i]) <= len(a + b)
+    assert [left[i] for i in (2, 3)] == texts[2:]
