@@ -7,6 +7,7 @@ import os
 import random
 import re
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -234,6 +235,20 @@ def test_language_model_knows_pairs_of_rare_words(spark, monkeypatch):
     assert got[good] > got[bad] + 100
 
 
+def test_language_model_stores_few_bytes_for_each_token(spark, monkeypatch):
+    from shoppulse.session import shared_dir
+
+    monkeypatch.setattr(language_model, "TABLE_PAIRS", 5000)
+    folder = Path(shared_dir(spark).removeprefix("file:"))
+    stored = lambda: sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+    rng = random.Random(10)
+    # Made-up words, nearly all of whose pairs stand in one place.
+    rows = [(i, " ".join(f"w{k}" for k in rng.choices(range(3000), k=300))) for i in range(300)]
+    before = stored()
+    assert language_model.score_documents(frame(spark, rows)).count() == 300
+    assert stored() - before < 14 * 300 * 301
+
+
 def test_language_model_probabilities_sum_to_one_at_most(spark):
     # Every training text is a word of its own, so some words stand only in the part that the weights are learned from.
     learned = [(i, f"w{i}") for i in held_out_ids(300, 0, False)]
